@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from quaisense import schema as S
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header, column types inferred by the reader.
+def scan_csv(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """CSV files with a header (every file below ``path``), column types
+    inferred by the reader.
 
-    Inference scans the files once more; use it for previews, and
-    :func:`load_readings` for jobs.
+    Inference scans the files once more and takes the first file's header
+    for all files; use it for previews, and :func:`load_readings` or the feed
+    parser for jobs.
     """
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.option("recursiveFileLookup", recursive).csv(path, header=True, inferSchema=True)
 
 
 def _bind_readings(raw: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def _bind_readings(raw: DataFrame) -> DataFrame:
     for header, (name, dtype) in zip(S.FRENCH_HEADERS, S.READING_FIELDS):
         c = F.col(f"`{header}`")
         if dtype.typeName() == "date":
-            cols.append(F.try_to_date(c, F.lit("yyyy-MM-dd")).alias(name))
+            cols.append(F.try_to_date(c, "yyyy-MM-dd").alias(name))
         elif dtype.typeName() == "string":
             cols.append(c.alias(name))
         else:
