@@ -4,15 +4,17 @@ community detection on both."""
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense.operators import graph
 from quaisense.operators.louvain import LouvainResult, louvain, simple_graph
+from quaisense.plans.common import source_fingerprint
 from quaisense.session import job_dir
 from quaisense.sources.csv_io import load_edges, write_edge_list
-from quaisense.sources.tables import air_readings, stations, stop_links
+from quaisense.sources.tables import air_readings, stations, stop_links, table_path
 
 log = logging.getLogger(__name__)
 
@@ -128,13 +130,29 @@ def _communities(links: DataFrame) -> LouvainResult:
     return result
 
 
+_stop_partitions: dict[tuple[str, str, str], LouvainResult] = {}
+_stop_lock = threading.Lock()
+
+
+def stop_network_communities(spark: SparkSession, data_dir: str) -> LouvainResult:
+    """Louvain result for the stop network, computed once per session and
+    source version (the partition is a written table, so later jobs such as
+    :func:`community_summary` read it instead of running Louvain again)."""
+    src = table_path(data_dir, "stop_links")
+    key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
+    with _stop_lock:
+        if key not in _stop_partitions:
+            links = stop_links(spark, data_dir).select(
+                F.col("source").cast("string"), F.col("target").cast("string"), F.col("line").cast("string")
+            )
+            _stop_partitions[key] = _communities(links)
+    return _stop_partitions[key]
+
+
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Louvain communities of the stop network; the modularity is logged and
-    available from :func:`quaisense.operators.louvain.louvain`."""
-    links = stop_links(spark, data_dir).select(
-        F.col("source").cast("string"), F.col("target").cast("string"), F.col("line").cast("string")
-    )
-    return _communities(links).partition
+    """Louvain communities of the stop network; the final modularity is
+    logged and kept in :func:`stop_network_communities`' result."""
+    return stop_network_communities(spark, data_dir).partition
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +162,7 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and sorted members of each stop-network community."""
-    partition = louvain_communities(spark, data_dir)
+    partition = stop_network_communities(spark, data_dir).partition
     return partition.groupBy("community").agg(
         F.count(F.lit(1)).alias("n_nodes"), F.array_sort(F.collect_list("node")).alias("members")
     )
