@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaisense.functions.columns import (
+    alert_label,
     crowding_band,
     hour_of_day,
-    is_alert,
     iso_week,
     pollution_index,
     time_text_valid,
-    alert_label,
 )
 from quaisense.operators.joins import broadcast_if_small
 
@@ -169,20 +168,3 @@ def assign_missing_lines(readings: DataFrame, stations: DataFrame) -> DataFrame:
     cols = [filled.alias("line") if c == "line" else F.col(c) for c in readings.columns]
     return readings.join(dims, "station", "left").select(*cols)
 
-
-__all__ = [
-    "alert_labels",
-    "assign_missing_lines",
-    "crowding_check",
-    "is_alert",
-    "iso_week_check",
-    "late_arrivals",
-    "line_assignment",
-    "line_mismatch",
-    "pollution_index_rows",
-    "reading_hours",
-    "readings_quality_report",
-    "stations_without_readings",
-    "time_text_quarantine",
-    "unknown_stations",
-]
