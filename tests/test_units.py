@@ -110,7 +110,7 @@ def test_cleaning_laws_on_odd_rows(spark, odd_dir):
     assert once.count() == twice.count()
     a = cleaning.drop_duplicates(cleaning.drop_incomplete(raw))
     b = cleaning.drop_incomplete(cleaning.drop_duplicates(raw))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     full_row = cleaning.drop_duplicates(raw, key=None).count()
     assert cleaning.drop_duplicates(raw).count() == full_row
 
