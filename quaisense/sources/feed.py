@@ -77,12 +77,13 @@ def file_lines(files: DataFrame, text_col: str = "value", name_col: str = "file_
     """
     text = F.col(text_col)
     body = F.when(text.endswith("\n"), F.regexp_replace(text, r"\r?\n\z", "")).otherwise(text)
-    parts = F.split(body, r"\r?\n", -1)
-    return files.select(
-        F.col(name_col).alias("file_name"),
-        F.posexplode(parts).alias("_pos", "raw_line"),
-        parts.getItem(0).alias("header"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "raw_line", "header")
+    # Split once and take the header before exploding, so every line row
+    # carries the short header, not the whole file text.
+    split = files.select(F.col(name_col).alias("file_name"), F.split(body, r"\r?\n", -1).alias("_parts"))
+    headed = split.select("file_name", F.col("_parts").getItem(0).alias("header"), "_parts")
+    return headed.select("file_name", "header", F.posexplode("_parts").alias("_pos", "raw_line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "raw_line", "header"
+    )
 
 
 def header_fields(header: str | Column = "header") -> Column:
