@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)`` and returns a DataFrame.  The SQL
 constants state the same results in plain SQL over the landing tables
-(``air_readings``, ``stations``) and serve as reference queries in tests.
+(``air_readings``, ``stations``); tests compare each job with its SQL.
 """
 
 from __future__ import annotations
