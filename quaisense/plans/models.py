@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense.operators import models
 from quaisense.plans.exposure import CLEAN_READINGS_SQL, HOUR_SQL
-from quaisense.sources.tables import air_readings
+from quaisense.plans.common import source_fingerprint
+from quaisense.session import job_dir
+from quaisense.sources.tables import air_readings, table_path
 
 _TRAIN_SQL = f"SELECT *, {HOUR_SQL} AS hour FROM ({CLEAN_READINGS_SQL}) WHERE {HOUR_SQL} IS NOT NULL"
 _STACKED_SQL = " UNION ALL ".join(
@@ -80,11 +84,31 @@ def co2_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model(spark, data_dir, "RandomForest")
 
 
+_reports: dict[tuple[str, str, str], str] = {}
+_reports_lock = threading.Lock()
+
+
+def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three models' in-sample predictions, trained and written once per
+    session and source version; later jobs (fit metrics, the batch report)
+    read the written table instead of training again."""
+    src = table_path(data_dir, "air_readings")
+    key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
+    with _reports_lock:
+        if key not in _reports:
+            trained = models.train_models(air_readings(spark, data_dir))
+            path = job_dir(spark, "co2_models")
+            models.prediction_report(trained).write.parquet(path)
+            trained.release()
+            _reports[key] = path
+    return spark.read.parquet(_reports[key])
+
+
 def co2_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models' predictions for every training row (features prepared once)."""
-    return models.prediction_report(models.train_models(air_readings(spark, data_dir)))
+    return prediction_table(spark, data_dir)
 
 
 def model_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample RMSE and R squared per model."""
-    return models.fit_metrics(co2_models(spark, data_dir)).orderBy(F.col("model"))
+    return models.fit_metrics(prediction_table(spark, data_dir)).orderBy(F.col("model"))

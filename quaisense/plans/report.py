@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaisense import schema as S
-from quaisense.operators import exposure, models
+from quaisense.operators import exposure
 from quaisense.operators.generate import synthetic_readings as generate
 from quaisense.plans.common import clean_readings
+from quaisense.plans.models import prediction_table
 from quaisense.session import job_dir
 from quaisense.sources.csv_io import write_readings
 from quaisense.sources.tables import air_readings, stations
@@ -57,8 +58,7 @@ def batch_report(spark: SparkSession, data_dir: str, rows: int = REPORT_ROWS) ->
     add("index_anomalies", anomalies, F.col("station"), F.col("pollution_index"),
         F.concat_ws(" ", F.col("reading_date").cast("string"), F.col("time_text")),
         [F.col("pollution_index").desc(), F.col("reading_id").asc(), F.col("ingested_at").asc()])
-    trained = models.train_models(air_readings(spark, data_dir))
-    report = models.prediction_report(trained)
+    report = prediction_table(spark, data_dir)
     for name in S.MODEL_NAMES:
         add(f"prediction:{name}", report.where(F.col("model") == name), F.col("station"), F.col("prediction"),
             F.format_string("%s actual %.1f", F.col("time_text"), F.col("co2_ppm")),
