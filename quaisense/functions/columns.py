@@ -32,6 +32,12 @@ def hour_of_day(text: str | Column) -> Column:
     return F.regexp_extract(_col(text).cast("string"), HOUR_PATTERN, 1).try_cast("int")
 
 
+def clock_hour(text: str | Column) -> Column:
+    """Hour from ``H:m`` clock text; the same rule as :func:`hour_of_day`,
+    which also accepts the padded and timestamp forms."""
+    return hour_of_day(text)
+
+
 def time_text_valid(text: str | Column) -> Column:
     """True when the text is a valid clock or timestamp form, null for null."""
     return _col(text).rlike(HOUR_PATTERN)

@@ -168,3 +168,17 @@ def assign_missing_lines(readings: DataFrame, stations: DataFrame) -> DataFrame:
     cols = [filled.alias("line") if c == "line" else F.col(c) for c in readings.columns]
     return readings.join(dims, "station", "left").select(*cols)
 
+
+def label_alerts(readings: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Add ``hour``, ``pollution_index`` and ``alert`` to every reading.
+
+    Row-wise only, so it serves a batch table and a streaming DataFrame
+    alike; every row is kept, ``OK`` ones included.
+    """
+    idx = pollution_index()
+    return readings.select(
+        "*",
+        hour_of_day("time_text").alias("hour"),
+        idx.alias("pollution_index"),
+        alert_label(idx, threshold).alias("alert"),
+    )

@@ -161,3 +161,9 @@ def test_line_assignment_positions(spark):
     )
     got = {r["reading_id"]: r["assigned_line"] for r in quality.line_assignment(readings, stations).collect()}
     assert got == {5: "Ligne 7", 7: "Ligne 2"}
+
+
+def test_label_alerts_batch(spark):
+    df = quality.label_alerts(_readings(spark, SIX))
+    got = [(r["hour"], r["alert"]) for r in df.orderBy("reading_id").collect()]
+    assert got == [(7, "ALERTE POLLUTION"), (7, "OK"), (9, "OK"), (16, "OK"), (19, "OK"), (0, "OK")]
