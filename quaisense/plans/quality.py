@@ -82,6 +82,12 @@ SELECT r.reading_id, r.ingested_at, r.station, s.lines[1 + (r.reading_id % len(s
 FROM air_readings r JOIN stations s ON r.station = s.station_name
 WHERE r.line IS NULL
 """
+READINGS_LINE_FILLED_SQL = """
+SELECT r.reading_id, r.reading_date, r.time_text, r.co2_ppm, r.pm_ugm3, r.noise_db, r.humidity_pct, r.station,
+       coalesce(r.line, s.lines[1 + (r.reading_id % len(s.lines))]) AS line,
+       r.weather, r.weekday, r.iso_week, r.crowding, r.ingested_at
+FROM air_readings r LEFT JOIN stations s ON r.station = s.station_name
+"""
 
 
 def reading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +148,10 @@ def stations_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving line chosen by reading id for readings without a line."""
     return quality.line_assignment(air_readings(spark, data_dir), stations(spark, data_dir))
+
+
+def readings_line_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing reading, with a missing line filled from the topology
+    (the station's line at position ``reading_id mod k``); rows at unknown
+    stations keep their null line."""
+    return quality.assign_missing_lines(air_readings(spark, data_dir), stations(spark, data_dir))

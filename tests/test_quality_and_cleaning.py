@@ -21,6 +21,7 @@ CASES = [
     (plans.line_mismatch, plans.LINE_MISMATCH_SQL),
     (plans.stations_without_readings, plans.STATIONS_WITHOUT_READINGS_SQL),
     (plans.line_assignment, plans.LINE_ASSIGNMENT_SQL),
+    (plans.readings_line_filled, plans.READINGS_LINE_FILLED_SQL),
     (cleaning_plans.readings_clean, cleaning_plans.READINGS_CLEAN_SQL),
     (cleaning_plans.readings_distinct, cleaning_plans.READINGS_DISTINCT_SQL),
     (cleaning_plans.readings_complete, cleaning_plans.READINGS_COMPLETE_SQL),
