@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense.functions.columns import hour_of_day
-from quaisense.operators import models
+from quaisense.plans.models import linear_model
 from quaisense.session import job_dir
 from quaisense.sources import feed
-from quaisense.sources.tables import air_readings, feed_lines
+from quaisense.sources.tables import feed_lines
 
 # Lines of each file's first delivery with its header, fields split and unquoted.
 _LINES_SQL = r"""
@@ -129,8 +129,6 @@ def feed_co2_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is a column expression, so the same scoring applies unchanged
     to each micro-batch of the feed stream.
     """
-    train = models.training_rows(air_readings(spark, data_dir))
-    spec = models.fit_features(train)
-    linear = models.fit_linear(spec, models.prepare(spec, train))
+    linear = linear_model(spark, data_dir)
     readings = feed.parse_feed_table(feed_lines(spark, data_dir))[0]
     return linear.transform(scoreable(readings)).select("file_name", "line_no", "station", "co2_ppm", "prediction")

@@ -56,13 +56,32 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_vectors(models.fit_features(train), train)
 
 
+_linear_models: dict[tuple[str, str, str], models.LinearCO2Model] = {}
+_linear_lock = threading.Lock()
+
+
+def linear_model(spark: SparkSession, data_dir: str) -> models.LinearCO2Model:
+    """The least-squares CO2 model of the landing readings, fitted once per
+    session and source version (its coefficients are a few hundred numbers)."""
+    src = table_path(data_dir, "air_readings")
+    key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
+    with _linear_lock:
+        if key not in _linear_models:
+            train = _train(spark, data_dir)
+            spec = models.fit_features(train)
+            _linear_models[key] = models.fit_linear(spec, models.prepare(spec, train))
+    return _linear_models[key]
+
+
 def _single_model(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     train = _train(spark, data_dir)
+    if which == "LinearRegression":
+        return linear_model(spark, data_dir).transform(train).select(
+            "reading_id", "ingested_at", models.LABEL, "prediction"
+        )
     spec = models.fit_features(train)
     prepared = models.prepare(spec, train)
-    if which == "LinearRegression":
-        scored = prepared.withColumn("prediction", models.fit_linear(spec, prepared).prediction())
-    elif which == "DecisionTree":
+    if which == "DecisionTree":
         scored = models.fit_tree(prepared).transform(prepared)
     else:
         scored = models.fit_forest(prepared).transform(prepared)
