@@ -127,3 +127,12 @@ def test_community_summary_laws(spark, sf_small):
         assert list(r["members"]) == sorted(r["members"])
         seen += r["members"]
     assert sorted(seen) == sorted(all_nodes)
+
+
+def test_station_edges_symmetric_without_loops(spark, odd_dir):
+    edges = plans.station_edges(spark, odd_dir)
+    rows = {(r["source"], r["target"], r["line"]) for r in edges.collect()}
+    assert all(s != t for s, t, _ in rows)
+    assert rows == {(t, s, line) for s, t, line in rows}
+    size = plans.graph_size(spark, odd_dir).first()
+    assert size["n_edges"] == edges.count()
