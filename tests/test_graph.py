@@ -136,3 +136,16 @@ def test_station_edges_symmetric_without_loops(spark, odd_dir):
     assert rows == {(t, s, line) for s, t, line in rows}
     size = plans.graph_size(spark, odd_dir).first()
     assert size["n_edges"] == edges.count()
+
+
+def test_louvain_independent_of_partitioning(spark):
+    lines = {1: "A B C D E F G H".split(), 2: "D I J K L M N O".split(), 3: "H M P Q R S T U".split()}
+    pairs = [(a, b) for st in lines.values() for a in st for b in st if a < b]
+    first = {r["node"]: r["community"] for r in louvain(_graph(spark, pairs)).partition.collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        graph = _graph(spark, pairs).repartition(5)
+        second = {r["node"]: r["community"] for r in louvain(graph).partition.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first == second
