@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaisense.functions.columns import (
+    exact_mean,
     hour_of_day,
     is_alert,
     iso_week,
@@ -44,10 +45,14 @@ def line_stats(clean: DataFrame) -> DataFrame:
 
 
 def most_exposed_stations(clean: DataFrame) -> DataFrame:
-    """All stations by mean CO2, highest first, ties by station name."""
+    """All stations by mean CO2, highest first, ties by station name.
+
+    Rankings use :func:`exact_mean`, so stations with equal means tie on
+    any partitioning and the name decides.
+    """
     return (
         clean.groupBy("station")
-        .agg(F.avg("co2_ppm").alias("co2_avg"))
+        .agg(exact_mean("co2_ppm").alias("co2_avg"))
         .orderBy(F.col("co2_avg").desc(), F.col("station").asc())
     )
 
@@ -68,7 +73,7 @@ def top_rows(df: DataFrame, n: int, order_by: list, position: str | None = "posi
 
 def top_stations(clean: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` stations with the highest mean CO2, with their position."""
-    means = clean.groupBy("station").agg(F.avg("co2_ppm").alias("co2_avg"))
+    means = clean.groupBy("station").agg(exact_mean("co2_ppm").alias("co2_avg"))
     return top_rows(means, n, [F.col("co2_avg").desc(), F.col("station").asc()])
 
 
@@ -81,7 +86,7 @@ def hourly_peaks(clean: DataFrame) -> DataFrame:
     return (
         with_hour(clean)
         .groupBy("hour")
-        .agg(F.avg("co2_ppm").alias("co2_avg"))
+        .agg(exact_mean("co2_ppm").alias("co2_avg"))
         .orderBy(F.col("co2_avg").desc(), F.col("hour").asc_nulls_last())
     )
 
@@ -107,7 +112,7 @@ def line_peak_hours(clean: DataFrame) -> DataFrame:
         with_hour(clean)
         .where(F.col("hour").isNotNull())
         .groupBy("line", "hour")
-        .agg(F.avg("co2_ppm").alias("co2_avg"))
+        .agg(exact_mean("co2_ppm").alias("co2_avg"))
     )
     best = F.max(F.struct(F.col("co2_avg"), (-F.col("hour")).alias("neg_hour"), F.col("hour")))
     return per_hour.groupBy("line").agg(best.alias("b")).select(

@@ -167,3 +167,12 @@ def test_label_alerts_batch(spark):
     df = quality.label_alerts(_readings(spark, SIX))
     got = [(r["hour"], r["alert"]) for r in df.orderBy("reading_id").collect()]
     assert got == [(7, "ALERTE POLLUTION"), (7, "OK"), (9, "OK"), (16, "OK"), (19, "OK"), (0, "OK")]
+
+
+def test_equal_means_tie_by_name(spark):
+    # two stations whose means are equal in exact arithmetic (333.5)
+    rows = [("8:0", v, 10.0, 10.0, s, "L") for s, v in [("B", 333.4), ("B", 333.6), ("A", 333.5), ("A", 333.5)]]
+    for parts in (1, 3):
+        df = _readings(spark, rows).repartition(parts)
+        ranked = [(r["station"], r["co2_avg"]) for r in exposure.most_exposed_stations(df).collect()]
+        assert ranked == [("A", 333.5), ("B", 333.5)]
