@@ -6,13 +6,55 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaisense.llm import quality, simhash
+from quaisense.llm import line_dedup, mixing, packing, quality, simhash, url_filter
+from quaisense.llm.text import word_count, written
 from quaisense.sources.tables import read_table
 
 
+# Sites decided on by hand; they outrank the wildcard rules.
+SITES = (
+    url_filter.site_rule("block", "net/"),
+    url_filter.site_rule("allow", "example.net/en/"),
+    url_filter.site_rule("block", "example.com/de/"),
+    url_filter.site_rule("allow", "org/fr/"),
+)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2 and 3 in turn, takes of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
+    return mixing.mix(sizes, mixing.quotas(sizes)).select("doc_id", "size", "source_size", "target", "taken", "source", "ranges")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary; by default TOKENIZER_DIR names it.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, data_dir, "documents")
+    pieces = written(packing.tokenize(docs, ranks, keep_ids=False), "pieces")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding site rule and verdict of every page's URL."""
+    judged = url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), SITES + url_filter.SPAM)
+    by_site = F.col("rule").isin([r.name for r in SITES])
+    return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the runs of lines that earlier documents have."""
+    return line_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines_removed", "text")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
