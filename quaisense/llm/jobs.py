@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaisense.llm import line_dedup, mixing, packing, quality, simhash, url_filter
+from quaisense.llm import line_dedup, mixing, packing, quality, secret_scan, simhash, topk, url_filter
 from quaisense.llm.text import word_count, written
 from quaisense.sources.tables import read_table
 
@@ -50,6 +50,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for each embedding whose id is divisible by 100."""
+    vectors = written(topk.quantized(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"), "vectors")
+    found = topk.search(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of lines that earlier documents have."""
     return line_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines_removed", "text")
@@ -66,3 +73,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex and its group of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in every document, counted and as a list of spans."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] != "learned")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
