@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaisense.llm import line_dedup, mixing, packing, quality, secret_scan, simhash, topk, url_filter
+from quaisense.llm import licences, line_dedup, mixing, packing, passages, quality, secret_scan, simhash, topk, url_filter
 from quaisense.llm.text import word_count, written
 from quaisense.sources.tables import read_table
 
@@ -89,3 +89,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("assign", "access", "hex")
     ]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that is a licence notice, with its family."""
+    docs = read_table(spark, data_dir, "documents")
+    return licences.scan(docs, licences.train(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of words in the documents that repeats in the corpus."""
+    return passages.repeated(read_table(spark, data_dir, "documents"))
