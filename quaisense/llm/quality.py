@@ -99,7 +99,11 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """Array of one struct with all measures of ``text`` (for ``inline``)."""
+    """Array of one struct with all measures of ``text``.
+
+    Meant for ``inline_outer``: for ``inline`` Spark computes it once more, to
+    look for empty arrays first.
+    """
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
@@ -154,7 +158,7 @@ def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) ->
     own = [F.col(f"`{c}`") for c in docs.columns if c not in new]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        docs.select(*own, F.inline(measures(F.col(text))))
+        docs.select(*own, F.inline_outer(measures(F.col(text))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & verdict(rules))
     )

@@ -124,7 +124,7 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         F.shiftrightunsigned("fingerprint", 64 - PART_BITS),
     )
     places = F.concat(*[F.transform(_anchors(part, distance), _place(k)) for k, part in enumerate(parts)])
-    sent = prints.select("id", "fingerprint", F.inline(places))
+    sent = prints.select("id", "fingerprint", F.inline_outer(places))
     sizes = sent.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("near").alias("any")).where("n > 1 and any")
     met = split_large(sent.join(sizes.drop("any"), "anchor"), "anchor", "n", CELL_ROWS)
 
