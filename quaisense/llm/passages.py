@@ -27,11 +27,11 @@ from quaisense.llm.groups import grouped, split_large, whole_groups
 from quaisense.llm.text import written
 
 SHINGLE = 5
-PARAGRAPH = 25
-START_WINDOW = 26
+PARAGRAPH = 16
+START_WINDOW = 36
 SIMILARITY = 0.8
 RECALL = 0.99
-ROWS = 2
+ROWS = 1
 CELL_ROWS = 4000
 STEP_DOCS = 500
 
@@ -70,7 +70,11 @@ def _shingles(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def paragraphs(docs: DataFrame, id: str, text: str, bands: int) -> DataFrame:
-    """``id``, ``word`` (place of the first word), ``content`` (hash) and ``bands`` of every paragraph."""
+    """``id``, ``word`` (place of the first word), ``content`` (hash) and ``bands`` of every paragraph.
+
+    Paragraphs that repeat among documents read together have ``bands`` once,
+    so that copies do not pile up in a band.
+    """
     factors = np.random.default_rng(11).integers(1, 1 << 62, bands * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,9 +101,11 @@ def paragraphs(docs: DataFrame, id: str, text: str, bands: int) -> DataFrame:
             for column in shingles.T:
                 content = (content ^ column) * np.uint64(0x9E3779B97F4A7C15)
                 content ^= content >> np.uint64(32)
-            yield pd.DataFrame(
-                {"id": np.concatenate(ids), "word": np.concatenate(words), "content": content.view(np.int64), "bands": list(keys)}
-            )
+            places = {"id": np.concatenate(ids), "word": np.concatenate(words), "content": content.view(np.int64)}
+            once = np.full(len(content), None, object)
+            for first in np.unique(content, return_index=True)[1].tolist():
+                once[first] = keys[first]
+            yield pd.DataFrame(places | {"bands": once})
 
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     return rows.mapInPandas(cut, "id long, word int, content long, bands array<long>")
@@ -130,16 +136,15 @@ def similar(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
     return root
 
 
-def links(docs: DataFrame, contents: DataFrame, id: str, text: str, similarity: float) -> DataFrame:
-    """Pairs of ``content`` that connect all similar paragraphs.
-
-    ``contents`` has each different paragraph once, with its first place.
-    """
-    keys = contents.select("content", "first", F.explode("bands").alias("band"))
+def links(docs: DataFrame, places: DataFrame, id: str, text: str, similarity: float) -> DataFrame:
+    """Pairs of ``content`` that connect all similar paragraphs of ``places``."""
+    keys = places.select("content", F.struct("id", "word").alias("first"), F.explode("bands").alias("band"))
     # Overlapping paragraphs of one document always look alike and say nothing.
-    several = F.min("first.id") != F.max("first.id")
-    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n"), several.alias("several")).where("several")
-    met = written(keys.join(sizes.drop("several"), "band"), "paragraph_bands")
+    group = Window.partitionBy("band")
+    differ = [F.min(c).over(group) != F.max(c).over(group) for c in ("content", "first.id")]
+    met = keys.select("*", differ[0].alias("contents"), differ[1].alias("ids")).where("contents and ids")
+    met = written(met.groupBy("band", "content").agg(F.min("first").alias("first")), "paragraph_bands")
+    sizes = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = met.select("content", F.col("first.id").alias("id"), F.col("first.word").alias("word")).distinct()
     wanted = wanted.groupBy("id").agg(F.collect_list("word").alias("words"), F.collect_list("content").alias("contents"))
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(wanted, "id")
@@ -154,7 +159,7 @@ def links(docs: DataFrame, contents: DataFrame, id: str, text: str, similarity:
             yield pd.DataFrame(found, columns=["content", "shingles"])
 
     shingles = written(rows.mapInPandas(read, "content long, shingles array<long>").dropDuplicates(["content"]), "paragraph_shingles")
-    cells = split_large(met.select("band", "n", "content"), "band", "n", CELL_ROWS)
+    cells = split_large(met.join(sizes, "band").select("band", "n", "content"), "band", "n", CELL_ROWS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "band", "cell"):
@@ -181,11 +186,8 @@ def repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity
     one document; rows without an id are left out.
     """
     places = written(paragraphs(docs, id, text, bands_for(similarity)), "paragraphs")
-    contents = places.groupBy("content").agg(
-        F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last_id"), F.first("bands").alias("bands")
-    )
-    contents = written(contents, "paragraph_contents")
-    groups = components(links(docs, contents, id, text, similarity))
+    groups = components(links(docs, places, id, text, similarity))
+    contents = places.groupBy("content").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last_id"))
     named = contents.join(groups, F.col("content") == F.col("node"), "left").where("last_id != first.id or component is not null")
     named = written(
         named.select("content", "first", "last_id", F.coalesce("component", "content").alias("component")), "repeated_paragraphs"
