@@ -87,28 +87,16 @@ def iso_year(date: str | Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), _col(date)).cast("int")
 
 
-def is_missing(c: str | Column, is_double: bool) -> Column:
-    """Null, or NaN for a double column."""
-    col = _col(c)
-    return (col.isNull() | F.isnan(col)) if is_double else col.isNull()
-
-
-def nan_safe_double(c: str | Column) -> Column:
-    """Null for null or NaN, the value otherwise."""
-    col = _col(c)
-    return F.when(~F.isnan(col), col)
-
-
 def exact_mean(c: str | Column) -> Column:
     """Mean of a double column that does not depend on summation order.
 
-    Values are summed as decimals (exact at ten decimal places, so the
-    result is the same on any partitioning and equal means compare equal,
-    which ranking ties rely on) and the mean is returned as a double.  An
-    infinite value makes the plain double mean the answer.  An aggregate
-    expression: use it inside ``agg``.
+    Values are summed as decimals where every value has at most ten decimal
+    places and fits: then the result is the same on any partitioning and equal
+    means compare equal, which ranking ties rely on.  A group with another
+    value, such as a huge, tiny or infinite one, gets the plain double mean.
+    An aggregate expression: use it inside ``agg``.
     """
     col = _col(c)
-    finite = F.avg(col.try_cast("decimal(38,10)")).cast("double")
-    has_inf = F.max(F.when(F.abs(col) == F.lit(float("inf")), 1)).isNotNull()
-    return F.when(has_inf, F.avg(col)).otherwise(finite)
+    decimal = col.try_cast("decimal(38,10)")
+    exact = F.coalesce(decimal.cast("double") == col, col.isNull())
+    return F.when(F.bool_and(exact), F.avg(decimal).cast("double")).otherwise(F.avg(col))

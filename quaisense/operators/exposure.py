@@ -8,7 +8,7 @@ all readings) is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaisense.functions.columns import (
@@ -57,6 +57,21 @@ def most_exposed_stations(clean: DataFrame) -> DataFrame:
     )
 
 
+def station_exposure_trend(clean: DataFrame) -> DataFrame:
+    """Stations by how fast their exposure rises: the least-squares slope of
+    daily mean CO2 in ppm per calendar day, steepest first.
+
+    Every date with readings weighs the same.  One date gives a null slope.
+    """
+    daily = clean.groupBy("station", "reading_date").agg(F.avg("co2_ppm").alias("co2"))
+    slope = F.regr_slope("co2", F.unix_date("reading_date").cast("double"))
+    return (
+        daily.groupBy("station")
+        .agg(F.count(F.lit(1)).alias("days"), F.when(F.count(F.lit(1)) > 1, slope).alias("co2_slope"))
+        .orderBy(F.col("co2_slope").desc_nulls_last(), "station")
+    )
+
+
 def top_rows(df: DataFrame, n: int, order_by: list, position: str | None = "position") -> DataFrame:
     """The first ``n`` rows in the given total order, with a 1-based position.
 
@@ -230,18 +245,22 @@ def index_moments(clean: DataFrame) -> DataFrame:
     )
 
 
+def _deviation(c: str) -> Column:
+    """Sample standard deviation; null when all values are equal, as their
+    rounded mean may then lie below every one of them."""
+    return F.when(F.max(c) > F.min(c), F.stddev_samp(c))
+
+
 def index_anomalies(clean: DataFrame, k: float = 2.0) -> DataFrame:
     """Rows whose index is strictly above mean + k sample standard deviations.
 
     One-sided and global.  The one-row moments are joined lazily (a one-row
     broadcast), so no value goes through the driver and the readings are
-    never gathered in one task.  Fewer than two rows give a null deviation
-    and no anomaly.
+    never gathered in one task.  Fewer than two different indices give a null
+    deviation and no anomaly.
     """
     scored = with_index(clean)
-    moments = scored.agg(
-        F.avg("pollution_index").alias("_mean"), F.stddev_samp("pollution_index").alias("_std")
-    )
+    moments = scored.agg(F.avg("pollution_index").alias("_mean"), _deviation("pollution_index").alias("_std"))
     return (
         scored.crossJoin(F.broadcast(moments))
         .where(F.col("pollution_index") > F.col("_mean") + F.lit(k) * F.col("_std"))
@@ -262,17 +281,17 @@ def station_anomalies(readings: DataFrame, k: float = 2.0) -> DataFrame:
     """Rows whose index is more than k sample standard deviations above their
     own station's mean index.
 
-    Per-station moments come from an aggregate (skew-safe) and are joined
-    back on the station; adaptive execution turns that join into a broadcast
-    when the per-station table is small and splits a skewed station otherwise.
+    Per-station moments come from an aggregate (skew-safe).  They are kept,
+    counted and broadcast, so the readings are not shuffled by station; only a
+    table of very many stations is joined by shuffle instead.
     """
     counted = counted_index_rows(readings)
     moments = counted.groupBy("station").agg(
         F.avg("pollution_index").alias("station_mean"),
-        F.stddev_samp("pollution_index").alias("station_stddev"),
+        _deviation("pollution_index").alias("station_stddev"),
     )
     return (
-        counted.join(moments, "station")
+        counted.join(broadcast_if_small(moments.checkpoint()), "station")
         .where(
             F.col("station_stddev").isNotNull()
             & (F.col("pollution_index") > F.col("station_mean") + F.lit(k) * F.col("station_stddev"))

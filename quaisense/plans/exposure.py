@@ -42,15 +42,20 @@ LINE_STATS_SQL = _with_clean(
     "SELECT line, avg(pm_ugm3) AS pm_avg, max(pm_ugm3) AS pm_max FROM clean GROUP BY line"
 )
 MOST_EXPOSED_STATIONS_SQL = _with_clean(
-    "SELECT station, avg(co2_ppm) AS co2_avg FROM clean GROUP BY station ORDER BY co2_avg DESC, station"
+    "SELECT station, avg(co2_ppm::DECIMAL(38, 10)) AS co2_avg FROM clean GROUP BY station ORDER BY co2_avg DESC, station"
+)
+STATION_EXPOSURE_TREND_SQL = _with_clean(
+    "SELECT station, count(*) AS days, CASE WHEN count(*) > 1 THEN regr_slope(co2, day) END AS co2_slope "
+    "FROM (SELECT station, reading_date - DATE '2024-01-01' AS day, avg(co2_ppm) AS co2 FROM clean GROUP BY 1, 2) "
+    "GROUP BY station"
 )
 HOURLY_PEAKS_SQL = _with_clean(
-    f"SELECT {HOUR_SQL} AS hour, avg(co2_ppm) AS co2_avg FROM clean GROUP BY 1 "
+    f"SELECT {HOUR_SQL} AS hour, avg(co2_ppm::DECIMAL(38, 10)) AS co2_avg FROM clean GROUP BY 1 "
     "ORDER BY co2_avg DESC, hour ASC NULLS LAST"
 )
 TOP20_STATIONS_SQL = _with_clean(
     "SELECT CAST(row_number() OVER (ORDER BY co2_avg DESC, station) AS INTEGER) AS position, station, co2_avg "
-    "FROM (SELECT station, avg(co2_ppm) AS co2_avg FROM clean GROUP BY station) "
+    "FROM (SELECT station, avg(co2_ppm::DECIMAL(38, 10)) AS co2_avg FROM clean GROUP BY station) "
     "ORDER BY co2_avg DESC, station LIMIT 20"
 )
 STATION_HOUR_PROFILE_SQL = _with_clean(
@@ -60,7 +65,7 @@ STATION_HOUR_PROFILE_SQL = _with_clean(
 )
 LINE_PEAK_HOURS_SQL = _with_clean(
     f"SELECT line, arg_max(hour, (co2_avg, -hour)) AS peak_hour, max(co2_avg) AS co2_avg FROM ("
-    f"SELECT line, hour, avg(co2_ppm) AS co2_avg FROM (SELECT *, {HOUR_SQL} AS hour FROM clean) "
+    f"SELECT line, hour, avg(co2_ppm::DECIMAL(38, 10)) AS co2_avg FROM (SELECT *, {HOUR_SQL} AS hour FROM clean) "
     "WHERE hour IS NOT NULL GROUP BY line, hour) GROUP BY line"
 )
 LINE_HOUR_ALERT_SHARE_SQL = _with_clean(
@@ -158,6 +163,11 @@ def line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.line_stats(clean_readings(spark, data_dir))
 
 
+def station_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stations by the slope of their daily mean CO2, fastest rise first."""
+    return exposure.station_exposure_trend(clean_readings(spark, data_dir))
+
+
 def most_exposed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations ranked by mean CO2, most exposed first."""
     return exposure.most_exposed_stations(clean_readings(spark, data_dir))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense import schema as S
 from quaisense.operators import exposure
 from quaisense.operators.generate import synthetic_readings as generate
+from quaisense.operators.graph import dense_ids
 from quaisense.plans.common import clean_readings
 from quaisense.plans.models import prediction_table
 from quaisense.session import job_dir
@@ -26,52 +27,51 @@ from quaisense.sources.tables import air_readings, stations
 REPORT_ROWS = 20
 
 
-def batch_report(spark: SparkSession, data_dir: str, rows: int = REPORT_ROWS) -> DataFrame:
-    """``(section, position, label, value, detail)``: the first ``rows`` rows
-    of each analysis of the batch report."""
+def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(section, position, label, value, detail)``: every row of each
+    analysis of the batch report, numbered in the section's order."""
     clean = clean_readings(spark, data_dir)
     parts = []
 
     def add(name: str, df: DataFrame, label, value, detail, order):
-        # The window numbers the kept rows only (at most ``rows`` of them).
-        top = df.orderBy(*order).limit(rows)
-        parts.append(
-            top.select(
-                F.lit(name).alias("section"),
-                F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                label.cast("string").alias("label"),
-                value.cast("double").alias("value"),
-                detail.cast("string").alias("detail"),
-            )
+        rows = df.select(
+            F.struct(*order).alias("_order"),
+            label.cast("string").alias("label"),
+            value.cast("double").alias("value"),
+            detail.cast("string").alias("detail"),
         )
+        numbered = dense_ids(rows, "_order", "_before")
+        position = (F.col("_before") + 1).cast("int").alias("position")
+        parts.append(numbered.select(F.lit(name).alias("section"), position, "label", "value", "detail"))
 
     stats = exposure.station_stats(clean)
     add("station_stats", stats, F.col("station"), F.col("co2_avg"),
-        F.format_string("max %.1f min %.1f", "co2_max", "co2_min"), [F.col("station").asc()])
+        F.format_string("max %.1f min %.1f", "co2_max", "co2_min"), [F.col("station")])
     ranked = exposure.most_exposed_stations(clean)
     add("most_exposed_stations", ranked, F.col("station"), F.col("co2_avg"), F.lit(None),
-        [F.col("co2_avg").desc(), F.col("station").asc()])
+        [-F.col("co2_avg"), F.col("station")])
     hours = exposure.hourly_peaks(clean)
     add("hourly_peaks", hours, F.col("hour"), F.col("co2_avg"), F.lit(None),
-        [F.col("co2_avg").desc(), F.col("hour").asc_nulls_last()])
+        [-F.col("co2_avg"), F.col("hour").isNull().alias("none"), F.col("hour")])
     anomalies = exposure.index_anomalies(clean)
     add("index_anomalies", anomalies, F.col("station"), F.col("pollution_index"),
         F.concat_ws(" ", F.col("reading_date").cast("string"), F.col("time_text")),
-        [F.col("pollution_index").desc(), F.col("reading_id").asc(), F.col("ingested_at").asc()])
+        [-F.col("pollution_index"), F.col("reading_id"), F.col("ingested_at")])
     report = prediction_table(spark, data_dir)
     for name in S.MODEL_NAMES:
         add(f"prediction:{name}", report.where(F.col("model") == name), F.col("station"), F.col("prediction"),
             F.format_string("%s actual %.1f", F.col("time_text"), F.col("co2_ppm")),
-            [F.col("reading_id").asc(), F.col("ingested_at").asc()])
+            [F.col("reading_id"), F.col("ingested_at")])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def print_report(report: DataFrame) -> None:
-    """Show every section of the report."""
-    report.orderBy("section", "position").show(report.count(), truncate=False)
+def print_report(report: DataFrame, rows: int = REPORT_ROWS) -> None:
+    """Show the first ``rows`` rows of every section."""
+    shown = report.where(F.col("position") <= rows).orderBy("section", "position")
+    shown.show(shown.count(), truncate=False)
 
 
 def synthetic_readings(

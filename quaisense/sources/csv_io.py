@@ -7,21 +7,42 @@ by position, because gateways reorder columns.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaisense import schema as S
 
 
+def _by_header(spark: SparkSession, path: str, recursive: bool, **options) -> DataFrame:
+    """CSV files below ``path``, columns matched by name.
+
+    Files with the same header line are read together; columns that a group
+    lacks are null there.
+    """
+    lines = spark.read.option("recursiveFileLookup", recursive).text(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    headers = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = None
+    for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
+        part = spark.read.csv([unquote(f) for f in row["files"]], header=True, **options)
+        part = part.toDF(*[c.removeprefix("\ufeff") for c in part.columns])
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    return spark.createDataFrame([], StructType([])) if found is None else found
+
+
 def scan_csv(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """CSV files with a header (every file below ``path``), column types
     inferred by the reader.
 
-    Inference scans the files once more and takes the first file's header
-    for all files; use it for previews, and :func:`load_readings` or the feed
-    parser for jobs.
+    Columns are matched by name, whatever their order in a file.  Inference
+    scans the files once more; use it for previews, and :func:`load_readings`
+    or the feed parser for jobs.
     """
-    return spark.read.option("recursiveFileLookup", recursive).csv(path, header=True, inferSchema=True)
+    return _by_header(spark, path, recursive, inferSchema=True)
 
 
 def _bind_readings(raw: DataFrame) -> DataFrame:
@@ -48,8 +69,7 @@ def load_readings(spark: SparkSession, path: str) -> DataFrame:
     ``try_cast``, so a malformed value becomes null instead of failing the
     job.  Columns other than the twelve are passed through.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
-    return _bind_readings(raw)
+    return _bind_readings(_by_header(spark, path, recursive=False, inferSchema=False))
 
 
 def _text_writer(writer):

@@ -35,6 +35,8 @@ def read_feed_files(spark: SparkSession, feed_dir: str, max_files_per_trigger: i
     feed folder), ``arrived_at`` (file modification time) and ``value``
     (the whole text), one row per file name ever seen."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    # Files that arrive late may carry old modification times; names tell what is new.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     root = _qualified(spark, feed_dir)

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck
 CASES = [
     ("station_stats", plans.STATION_STATS_SQL, False),
     ("line_stats", plans.LINE_STATS_SQL, False),
+    ("station_exposure_trend", plans.STATION_EXPOSURE_TREND_SQL, False),
     ("most_exposed_stations", plans.MOST_EXPOSED_STATIONS_SQL, True),
     ("hourly_peaks", plans.HOURLY_PEAKS_SQL, True),
     ("top20_stations", plans.TOP20_STATIONS_SQL, True),
