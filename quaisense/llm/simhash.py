@@ -96,6 +96,7 @@ def linked(prints: np.ndarray, near: np.ndarray, max_bits: int) -> np.ndarray:
     others meet at an anchor of their own.  Members found are not looked for
     again, so a dense group costs one pass over it.
     """
+    prints = prints.astype(np.uint64)  # of a negative number only the bits of its absolute value would count
     root = np.full(len(prints), -1)
     left = [np.flatnonzero(near), np.flatnonzero(~near)]
     for start in range(len(prints)):
