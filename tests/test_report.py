@@ -1,8 +1,9 @@
-"""The batch report stacks the first rows of each analysis."""
+"""The batch report stacks all rows of each analysis."""
 
 from __future__ import annotations
 
 from quaisense.plans import exposure, report
+from quaisense.plans.common import clean_readings
 
 
 def test_report_sections(spark, sf_small):
