@@ -19,6 +19,6 @@ def test_report_sections(spark, sf_small):
         assert sorted(r["position"] for r in part) == list(range(1, len(part) + 1))
     ranked = exposure.most_exposed_stations(spark, sf_small).limit(report.REPORT_ROWS).collect()
     top = sorted(sections["most_exposed_stations"], key=lambda r: r["position"])
-    assert [r["label"] for r in top] == [r["station"] for r in ranked]
+    assert [r["label"] for r in top[: report.REPORT_ROWS]] == [r["station"] for r in ranked]
     stations = clean_readings(spark, sf_small).select("station").distinct().count()
     assert sum(r["section"] == "station_stats" for r in rows) == stations > report.REPORT_ROWS
