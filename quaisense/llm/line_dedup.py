@@ -57,13 +57,14 @@ def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run:
     hashed = rows.select("id", F.xxhash64("text").alias("text_hash"), F.filter(lines, lambda x: x["full"]).alias("lines"))
     windows = written(hashed.select("id", "text_hash", F.inline(_windows(F.col("lines"), run))), "line_windows")
 
+    # Both tables are written before they are joined: Spark splits a join's hot keys only between two plain shuffles.
     shared = windows.groupBy("selected").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("selected")
-    met = windows.join(shared, "selected", "left_semi")
+    met = windows.join(written(shared, "shared_lines"), "selected", "left_semi")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "place")
     earliest = met.groupBy("window").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     same = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_hash") == F.col("kept.text_hash"))
     later = ~same | (F.col("place") >= F.col("kept.place") + run)
-    return met.join(earliest, "window").where(later).select(F.col("id").alias(id), "text_hash", "first_line", "last_line")
+    return met.join(written(earliest, "earliest_windows"), "window").where(later).select(F.col("id").alias(id), "text_hash", "first_line", "last_line")
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", run: int = RUN_LINES) -> DataFrame:
