@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -47,9 +49,13 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Runs of key characters with a letter and a digit that touch no known span."""
     found = []
+    starts = sorted(a for a, _, _ in known)
+    ends = list(accumulate((b for _, _, b in sorted(known)), max))
     for m in CANDIDATE.finditer(text):
         run = m[0]
-        if re.search("[0-9]", run) and re.search("[A-Za-z]", run) and all(m.end() <= a or b <= m.start() for a, _, b in known):
+        before = bisect_left(starts, m.end())
+        free = not before or ends[before - 1] <= m.start()
+        if free and re.search("[0-9]", run) and re.search("[A-Za-z]", run):
             found.append(m.span())
     return found
 
