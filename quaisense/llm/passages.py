@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaisense.llm.components import components
@@ -32,6 +32,7 @@ START_WINDOW = 36
 SIMILARITY = 0.8
 RECALL = 0.99
 ROWS = 1
+CROWDED = 1000
 CELL_ROWS = 4000
 STEP_DOCS = 500
 
@@ -136,15 +137,29 @@ def similar(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
     return root
 
 
+def _all_but_one(shingles: Column) -> Column:
+    """Hashes of the set of shingles, whole and without each of them in turn."""
+    each, nothing = F.array_distinct(shingles), F.lit(0).cast("long")
+    whole = F.aggregate(each, nothing, lambda a, x: a.bitwiseXOR(x))
+    return F.transform(F.array_append(each, nothing), lambda x: whole.bitwiseXOR(x))
+
+
 def links(docs: DataFrame, places: DataFrame, id: str, text: str, similarity: float) -> DataFrame:
-    """Pairs of ``content`` that connect all similar paragraphs of ``places``."""
+    """Pairs of ``content`` that connect all similar paragraphs of ``places``.
+
+    A line that very many documents share puts paragraphs into one band that
+    have little else in common.  Comparing them all would take time that grows
+    with the square of their number.  But of two similar paragraphs each has
+    at most one shingle that the other lacks, so those of a crowded band meet
+    by what is left without one shingle.  A paragraph that repeats shingles of
+    its own can lack two; it then needs a band that is not crowded.
+    """
     keys = places.select("content", F.struct("id", "word").alias("first"), F.explode("bands").alias("band"))
     # Overlapping paragraphs of one document always look alike and say nothing.
-    group = Window.partitionBy("band")
-    differ = [F.min(c).over(group) != F.max(c).over(group) for c in ("content", "first.id")]
-    met = keys.select("*", differ[0].alias("contents"), differ[1].alias("ids")).where("contents and ids")
+    differ = (F.min("content") != F.max("content")) & (F.min("first.id") != F.max("first.id"))
+    shared = keys.groupBy("band").agg(differ.alias("differ")).where("differ").select("band")
+    met = keys.join(written(shared, "shared_bands"), "band", "left_semi")
     met = written(met.groupBy("band", "content").agg(F.min("first").alias("first")), "paragraph_bands")
-    sizes = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = met.select("content", F.col("first.id").alias("id"), F.col("first.word").alias("word")).distinct()
     wanted = wanted.groupBy("id").agg(F.collect_list("word").alias("words"), F.collect_list("content").alias("contents"))
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(wanted, "id")
@@ -159,7 +174,15 @@ def links(docs: DataFrame, places: DataFrame, id: str, text: str, similarity: fl
             yield pd.DataFrame(found, columns=["content", "shingles"])
 
     shingles = written(rows.mapInPandas(read, "content long, shingles array<long>").dropDuplicates(["content"]), "paragraph_shingles")
-    cells = split_large(met.join(sizes, "band").select("band", "n", "content"), "band", "n", CELL_ROWS)
+
+    def sized(groups: DataFrame) -> DataFrame:
+        sizes = groups.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return groups.join(written(sizes, "band_sizes"), "band").select("band", "n", "content")
+
+    placed = sized(met.select("band", "content"))
+    crowded = placed.where(F.col("n") > CROWDED).select("content").distinct().join(shingles, "content")
+    almost = written(crowded.select(F.explode(_all_but_one(F.col("shingles"))).alias("band"), "content"), "crowded_paragraphs")
+    cells = split_large(placed.where(F.col("n") <= CROWDED).union(sized(almost)), "band", "n", CELL_ROWS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "band", "cell"):
@@ -185,6 +208,8 @@ def repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity
     empty and shorter texts have no paragraphs.  Rows that repeat an id are
     one document; rows without an id are left out.
     """
+    if similarity < SIMILARITY:
+        raise ValueError(f"similarity must be at least {SIMILARITY}")
     places = written(paragraphs(docs, id, text, bands_for(similarity)), "paragraphs")
     groups = components(links(docs, places, id, text, similarity))
     contents = places.groupBy("content").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last_id"))
