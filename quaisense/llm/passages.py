@@ -218,8 +218,10 @@ def repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity
         named.select("content", "first", "last_id", F.coalesce("component", "content").alias("component")), "repeated_paragraphs"
     )
     firsts = named.groupBy("component").agg(F.min("first").alias("kept"), F.max("last_id").alias("last_id"))
-    firsts = firsts.where("last_id != kept.id").drop("last_id")
-    hits = places.select("id", "word", "content").join(named.select("content", "component"), "content").join(firsts, "component")
+    firsts = written(firsts.where("last_id != kept.id").drop("last_id"), "first_places")
+    # All places of a large group of copies have one component, so components are looked up once per content.
+    named = written(named.select("content", "component").join(firsts, "component"), "named_paragraphs")
+    hits = places.select("id", "word", "content").join(named, "content")
     kept = (F.col("id") == F.col("kept.id")) & (F.col("word") == F.col("kept.word"))
     order = Window.partitionBy("id").orderBy("word")
     fresh = F.coalesce(F.col("word") >= F.lag("word").over(order) + PARAGRAPH, F.lit(True))
