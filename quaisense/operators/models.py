@@ -11,7 +11,7 @@ label arrays, so the numbering does not depend on library tie rules.  Each
 one-hot block has k slots for k training values; an unseen or null value
 scores as an all-zero block.
 
-The three regressors share one prepared, persisted feature table.  The
+The three regressors share one prepared feature table.  The
 one-hot blocks each sum to one (and rare values can repeat another column),
 so the linear design is singular; iterative solvers then stop short of the
 least-squares fit.  The linear model is therefore solved exactly from the
@@ -21,8 +21,9 @@ covariance of the features, which Spark aggregates (see :func:`fit_linear`).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -33,15 +34,14 @@ from pyspark.sql import functions as F
 
 from quaisense import schema as S
 from quaisense.functions.columns import hour_of_day
-from quaisense.operators.cleaning import clean
 
 NUMERIC_FEATURES = ["hour", "pm_ugm3", "noise_db", "humidity_pct"]
 LABEL = "co2_ppm"
 
 
-def training_rows(readings: DataFrame) -> DataFrame:
-    """Cleaned readings with a valid hour, as an ``hour`` column."""
-    return clean(readings).withColumn("hour", hour_of_day("time_text")).where(F.col("hour").isNotNull())
+def with_valid_hour(cleaned: DataFrame) -> DataFrame:
+    """Cleaned readings with a valid hour, as an ``hour`` column: the rows models train on."""
+    return cleaned.withColumn("hour", hour_of_day("time_text")).where(F.col("hour").isNotNull())
 
 
 def category_indexes(train: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
@@ -114,9 +114,9 @@ def prepare(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
     return spec.pipeline.transform(rows).drop("_features_raw")
 
 
-def feature_vectors(spec: FeatureSpec, train: DataFrame) -> DataFrame:
+def feature_vectors(prepared: DataFrame) -> DataFrame:
     """``(reading_id, ingested_at, features array<double>, label)``."""
-    return prepare(spec, train).select(
+    return prepared.select(
         "reading_id", "ingested_at", vector_to_array("features").alias("features"), F.col(LABEL).alias("label")
     )
 
@@ -212,41 +212,40 @@ def fit_forest(prepared: DataFrame, seed: int = 42, num_trees: int = 50):
     ).fit(prepared)
 
 
-@dataclass
-class TrainedModels:
-    spec: FeatureSpec
-    prepared: DataFrame
-    scored: dict[str, DataFrame]
-
-    def release(self) -> None:
-        self.prepared.unpersist()
-
-
-def train_models(readings: DataFrame, seed: int = 42) -> TrainedModels:
-    """Prepare features once, fit the three regressors and score the training rows."""
-    train = training_rows(readings)
-    spec = fit_features(train)
-    prepared = prepare(spec, train).persist(StorageLevel.MEMORY_AND_DISK)
-    linear = fit_linear(spec, prepared)
-    tree = fit_tree(prepared, seed)
-    forest = fit_forest(prepared, seed)
-    scored = {
-        "LinearRegression": prepared.withColumn("prediction", linear.prediction()),
-        "DecisionTree": tree.transform(prepared),
-        "RandomForest": forest.transform(prepared),
+def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int = 42) -> dict[str, DataFrame]:
+    """Fit the three regressors to ``train`` and score ``rows``; both are prepared.
+
+    ``train`` is read several times, so pass a written or persisted table.
+    """
+    return {
+        "LinearRegression": rows.withColumn("prediction", fit_linear(spec, train).prediction()),
+        "DecisionTree": fit_tree(train, seed).transform(rows),
+        "RandomForest": fit_forest(train, seed).transform(rows),
     }
-    return TrainedModels(spec=spec, prepared=prepared, scored=scored)
 
 
-def prediction_report(trained: TrainedModels) -> DataFrame:
-    """Actual against predicted CO2 for every model and training row."""
-    out = None
-    for name in S.MODEL_NAMES:
-        part = trained.scored[name].select(
-            F.lit(name).alias("model"), "reading_id", "ingested_at", "station", "time_text", LABEL, "prediction"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+def prediction_report(scored: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """``model``, the given columns and ``prediction`` of every model's scored rows."""
+    parts = [scored[name].select(F.lit(name).alias("model"), *columns, "prediction") for name in S.MODEL_NAMES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def holdout_cutoff(rows: DataFrame, train_percent: int = 80) -> date | None:
+    """The earliest reading date with ``train_percent`` % of the rows dated
+    before it; None if there is none.  The window runs over one row per date."""
+    daily = rows.groupBy("reading_date").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("reading_date").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("reading_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = daily.select("reading_date", F.sum("n").over(earlier).alias("before"), F.sum("n").over(every).alias("total"))
+    return counted.where(F.col("before") * 100 >= F.col("total") * train_percent).agg(F.min("reading_date")).first()[0]
+
+
+def holdout_errors(report: DataFrame) -> DataFrame:
+    """Root mean squared and mean absolute error per model (``model, rows, rmse, mae``)."""
+    miss = F.col("prediction") - F.col(LABEL)
+    return report.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae")
+    )
 
 
 def fit_metrics(report: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quaisense.operators import models
 from quaisense.plans.exposure import CLEAN_READINGS_SQL, HOUR_SQL
-from quaisense.plans.common import source_fingerprint
+from quaisense.plans.common import clean_readings, source_fingerprint, write_table
 from quaisense.session import job_dir
-from quaisense.sources.tables import air_readings, table_path
+from quaisense.sources.tables import table_path
 
 _TRAIN_SQL = f"SELECT *, {HOUR_SQL} AS hour FROM ({CLEAN_READINGS_SQL}) WHERE {HOUR_SQL} IS NOT NULL"
 _STACKED_SQL = " UNION ALL ".join(
@@ -36,7 +36,7 @@ FROM stacked s JOIN idx i USING (column_name, value) JOIN widths w USING (column
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.training_rows(air_readings(spark, data_dir))
+    return models.with_valid_hour(clean_readings(spark, data_dir))
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,32 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot slot and block width of every training row's categorical values."""
-    train = _train(spark, data_dir)
-    return models.one_hot_positions(models.fit_features(train), train)
+    return models.one_hot_positions(features(spark, data_dir)[0], _train(spark, data_dir))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vector (as an array) and label of every training row."""
-    train = _train(spark, data_dir)
-    return models.feature_vectors(models.fit_features(train), train)
+    return models.feature_vectors(features(spark, data_dir)[1])
+
+
+_features: dict[tuple[str, str, str], tuple[models.FeatureSpec, str]] = {}
+_features_lock = threading.Lock()
+
+
+def features(spark: SparkSession, data_dir: str) -> tuple[models.FeatureSpec, DataFrame]:
+    """Encoding and feature table of the training rows, prepared and written
+    once per session and source version; every model trains on this table."""
+    src = table_path(data_dir, "air_readings")
+    key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
+    with _features_lock:
+        if key not in _features:
+            train = _train(spark, data_dir)
+            spec = models.fit_features(train)
+            path = job_dir(spark, "co2_features")
+            write_table(models.prepare(spec, train), path)
+            _features[key] = spec, path
+    spec, path = _features[key]
+    return spec, spark.read.parquet(path)
 
 
 _linear_models: dict[tuple[str, str, str], models.LinearCO2Model] = {}
@@ -67,40 +85,30 @@ def linear_model(spark: SparkSession, data_dir: str) -> models.LinearCO2Model:
     key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
     with _linear_lock:
         if key not in _linear_models:
-            train = _train(spark, data_dir)
-            spec = models.fit_features(train)
-            _linear_models[key] = models.fit_linear(spec, models.prepare(spec, train))
+            _linear_models[key] = models.fit_linear(*features(spark, data_dir))
     return _linear_models[key]
 
 
-def _single_model(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    train = _train(spark, data_dir)
-    if which == "LinearRegression":
-        return linear_model(spark, data_dir).transform(train).select(
-            "reading_id", "ingested_at", models.LABEL, "prediction"
-        )
-    spec = models.fit_features(train)
-    prepared = models.prepare(spec, train)
-    if which == "DecisionTree":
-        scored = models.fit_tree(prepared).transform(prepared)
-    else:
-        scored = models.fit_forest(prepared).transform(prepared)
+def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select("reading_id", "ingested_at", models.LABEL, "prediction")
 
 
 def co2_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares CO2 predictions for the training rows."""
-    return _single_model(spark, data_dir, "LinearRegression")
+    prepared = features(spark, data_dir)[1]
+    return _predictions(prepared.withColumn("prediction", linear_model(spark, data_dir).prediction()))
 
 
 def co2_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 regression tree CO2 predictions for the training rows."""
-    return _single_model(spark, data_dir, "DecisionTree")
+    prepared = features(spark, data_dir)[1]
+    return _predictions(models.fit_tree(prepared).transform(prepared))
 
 
 def co2_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-tree random forest CO2 predictions for the training rows."""
-    return _single_model(spark, data_dir, "RandomForest")
+    prepared = features(spark, data_dir)[1]
+    return _predictions(models.fit_forest(prepared).transform(prepared))
 
 
 _reports: dict[tuple[str, str, str], str] = {}
@@ -115,10 +123,11 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
     with _reports_lock:
         if key not in _reports:
-            trained = models.train_models(air_readings(spark, data_dir))
+            spec, prepared = features(spark, data_dir)
+            scored = models.score_models(spec, prepared, prepared)
             path = job_dir(spark, "co2_models")
-            models.prediction_report(trained).write.parquet(path)
-            trained.release()
+            columns = ["reading_id", "ingested_at", "station", "time_text", models.LABEL]
+            write_table(models.prediction_report(scored, columns), path)
             _reports[key] = path
     return spark.read.parquet(_reports[key])
 
@@ -131,3 +140,32 @@ def co2_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample RMSE and R squared per model."""
     return models.fit_metrics(prediction_table(spark, data_dir)).orderBy(F.col("model"))
+
+
+def co2_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three regressors tested on readings they have not seen.
+
+    Trains on the earlier dates, about 80 % of the rows, and predicts the
+    later ones.  Writes ``predictions``, which is returned, and ``errors``
+    (RMSE and mean absolute error per model) below ``out_dir`` (default: a
+    fresh folder below the shared folder).  Without a date late enough both
+    are empty.
+    """
+    out = out_dir or job_dir(spark, "co2_holdout")
+    columns = ["reading_id", "ingested_at", "reading_date", models.LABEL]
+    rows = _train(spark, data_dir)
+    cutoff = models.holdout_cutoff(rows)
+    if cutoff is None:
+        none = rows.where(F.lit(False)).select(F.lit("").alias("model"), *columns, F.lit(0.0).alias("prediction"))
+        write_table(none, f"{out}/predictions")
+    else:
+        train = rows.where(F.col("reading_date") < F.lit(cutoff))
+        spec = models.fit_features(train)
+        write_table(models.prepare(spec, rows), f"{out}/features")
+        prepared = spark.read.parquet(f"{out}/features")
+        earlier = F.col("reading_date") < F.lit(cutoff)
+        scored = models.score_models(spec, prepared.where(earlier), prepared.where(~earlier))
+        write_table(models.prediction_report(scored, columns), f"{out}/predictions")
+    report = spark.read.parquet(f"{out}/predictions")
+    write_table(models.holdout_errors(report), f"{out}/errors")
+    return report

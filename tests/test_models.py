@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaisense.operators import models
 from quaisense.plans import models as plans
 from tests.conftest import assert_same_rows, duck
 
@@ -77,3 +78,26 @@ def test_fit_metrics_laws(spark, sf_small):
     assert metrics["LinearRegression"]["rmse"] <= baseline + 1e-9
     for r in metrics.values():
         assert 0 < r["r2"] < 1
+
+
+def test_holdout_scores(spark, sf_small, scratch_dir):
+    df = _frame(plans.co2_holdout_scores(spark, sf_small, f"{scratch_dir}/out"))
+    train = _frame(plans._train(spark, sf_small).select("reading_date", "co2_ppm"))
+    cutoff = df.reading_date.min()
+    dates = sorted(train.reading_date.unique())
+    enough = [d for d in dates if (train.reading_date < d).sum() >= 0.8 * len(train)]
+    assert cutoff == enough[0]
+    assert (df.groupby("model").size() == (train.reading_date >= cutoff).sum()).all() and df.model.nunique() == 3
+    seen = train[train.reading_date < cutoff].co2_ppm
+    trees = df[df.model != "LinearRegression"].prediction
+    assert trees.between(seen.min() - 1e-6, seen.max() + 1e-6).all()
+    assert df[df.model == "DecisionTree"].prediction.nunique() <= 32
+    errors = _frame(spark.read.parquet(f"{scratch_dir}/out/errors")).set_index("model")
+    for name, part in df.groupby("model"):
+        assert errors.mae[name] == pytest.approx((part.prediction - part.co2_ppm).abs().mean())
+
+
+def test_no_holdout_without_a_late_date(spark):
+    rows = spark.sql("SELECT DATE'2024-01-01' + CAST(id > 6 AS INT) AS reading_date FROM range(10)")
+    assert models.holdout_cutoff(rows) is None
+    assert str(models.holdout_cutoff(rows, train_percent=70)) == "2024-01-02"
