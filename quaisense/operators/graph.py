@@ -148,3 +148,64 @@ def stop_degrees(links: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("other") != F.col("node"), F.col("other"))).alias("degree"),
         F.count_distinct("line").alias("routes"),
     )
+
+
+def route_purity(links: DataFrame, partition: DataFrame) -> DataFrame:
+    """How well communities follow routes: per community of ``partition``
+    (``node``, ``community``) its links, its most common route and that
+    route's share of the links.
+
+    A link is an unordered pair of stops on one route.  Links between
+    communities and rows without a route do not count.
+    """
+    a, b = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    routed = links.where(F.col("line").isNotNull()).select(a, b, "line").distinct()
+    ends = [partition.select(F.col("node").alias(end), F.col("community").alias(f"of_{end}")) for end in ("a", "b")]
+    inside = routed.join(ends[0], "a").join(ends[1], "b").where(F.col("of_a") == F.col("of_b"))
+    per_line = inside.groupBy(F.col("of_a").alias("community"), "line").agg(F.count(F.lit(1)).alias("n"))
+    top = per_line.groupBy("community").agg(
+        F.sum("n").alias("links"), F.min(F.struct((-F.col("n")).alias("minus_n"), "line")).alias("top")
+    )
+    none, top_links = F.lit(0).cast("long"), -F.col("top.minus_n")
+    return partition.select("community").distinct().join(top, "community", "left").select(
+        "community",
+        F.coalesce("links", none).alias("links"),
+        F.col("top.line").alias("top_line"),
+        F.coalesce(top_links, none).alias("top_links"),
+        (top_links / F.col("links")).alias("purity"),
+    )
+
+
+def nearest_station(links: DataFrame, stations: DataFrame, out_dir: str) -> DataFrame:
+    """For every stop the nearest station by number of links, and that number.
+
+    Searches from all stations at once, one distance after the other.  The
+    neighbours of the stops at one distance are at that distance or one more
+    or less, so a step looks only at the last two and not at all stops found.
+    Every distance is written below ``out_dir``; only whether it is empty
+    reaches the driver.  Equally near stations go by name; stops without a
+    path to a station have nulls.
+    """
+    spark = links.sparkSession
+    there = links.select(F.col("source").alias("node"), F.col("target").alias("next"))
+    both = there.union(links.select("target", "source")).distinct()
+    both.write.parquet(f"{out_dir}/links")
+    both = spark.read.parquet(f"{out_dir}/links")
+    stops = both.select("node").distinct()
+
+    def kept(found: DataFrame, hops: int) -> DataFrame:
+        path = f"{out_dir}/found/hops={hops}"
+        found.write.parquet(path)
+        return spark.read.parquet(path)
+
+    names = stations.select(F.col("station_name").alias("node")).distinct()
+    last = kept(stops.join(names, "node", "left_semi").select("node", F.col("node").alias("nearest_station")), 0)
+    before, hops = last.limit(0), 0
+    while not last.isEmpty():
+        hops += 1
+        reached = both.join(last, "node").groupBy(F.col("next").alias("node")).agg(F.min("nearest_station").alias("nearest_station"))
+        known = last.select("node").union(before.select("node"))
+        before, last = last, kept(reached.join(known, "node", "left_anti"), hops)
+    schema = "node string, nearest_station string, hops int"
+    found = spark.read.schema(schema).parquet(f"{out_dir}/found")
+    return stops.join(found, "node", "left").select("node", "nearest_station", "hops")

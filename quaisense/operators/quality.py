@@ -8,6 +8,9 @@ the small result.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,7 @@ from quaisense.functions.columns import (
     pollution_index,
     time_text_valid,
 )
+from quaisense.operators.cleaning import latest_versions
 from quaisense.operators.joins import broadcast_if_small
 
 
@@ -92,6 +96,38 @@ def late_arrivals(readings: DataFrame, min_delay_hours: float = 25.0) -> DataFra
     )
 
 
+@F.pandas_udf(T.StringType())
+def _spelling_key(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: unicodedata.normalize("NFC", n).lower().strip(), na_action="ignore")
+
+
+def resolve_stations(names: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station`` (as written), ``station_id`` and ``station_name`` for all
+    spellings in ``names`` that mean a network station.
+
+    Case, outer spaces and the Unicode form do not matter.  Spark has no
+    function for Unicode forms, so each distinct spelling, not each reading,
+    goes through Python once.  Of several matches the smallest id wins.
+    """
+    spellings = names.where(F.col("station").isNotNull()).select("station").distinct()
+    network = stations.groupBy(_spelling_key("station_name").alias("key")).agg(
+        F.min(F.struct("station_id", "station_name")).alias("match")
+    )
+    return spellings.withColumn("key", _spelling_key("station")).join(network, "key").select("station", "match.*")
+
+
+def conformed(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The newest version of each reading with its network station and the
+    hour it was measured; both are null where the text does not tell."""
+    columns = ["line", "co2_ppm", "pm_ugm3", "noise_db", "humidity_pct", "weather", "crowding", "ingested_at"]
+    newest = latest_versions(readings.select("reading_id", "station", "reading_date", "time_text", *columns))
+    known = broadcast_if_small(resolve_stations(readings, stations).checkpoint())
+    measured = F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=hour_of_day("time_text"))
+    return newest.join(known, "station", "left").select(
+        "reading_id", "station_id", "station_name", measured.alias("measured_hour"), *columns
+    )
+
+
 def crowding_check(readings: DataFrame) -> DataFrame:
     """Reported crowding against the band the hour implies."""
     return (

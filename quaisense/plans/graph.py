@@ -166,3 +166,13 @@ def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition.groupBy("community").agg(
         F.count(F.lit(1)).alias("n_nodes"), F.array_sort(F.collect_list("node")).alias("members")
     )
+
+
+def community_route_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each stop-network community's links that its most common route has."""
+    return graph.route_purity(stop_links(spark, data_dir), stop_network_communities(spark, data_dir).partition)
+
+
+def stop_station_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station of every stop and the fewest links to it."""
+    return graph.nearest_station(stop_links(spark, data_dir), stations(spark, data_dir), job_dir(spark, "station_access"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaisense.operators import quality
 from quaisense.plans.exposure import HOUR_SQL, INDEX_SQL
+from quaisense.plans.common import write_table
+from quaisense.session import job_dir
 from quaisense.sources.tables import air_readings, stations
 
 _VALID_TIME_SQL = (
@@ -88,6 +90,16 @@ SELECT r.reading_id, r.reading_date, r.time_text, r.co2_ppm, r.pm_ugm3, r.noise_
        r.weather, r.weekday, r.iso_week, r.crowding, r.ingested_at
 FROM air_readings r LEFT JOIN stations s ON r.station = s.station_name
 """
+READINGS_CONFORMED_SQL = f"""
+WITH newest AS (SELECT DISTINCT ON (reading_id) * FROM air_readings ORDER BY reading_id, ingested_at DESC),
+network AS (
+  SELECT trim(lower(nfc_normalize(station_name))) AS key, min(station_id) AS station_id,
+         arg_min(station_name, station_id) AS station_name
+  FROM stations GROUP BY 1)
+SELECT reading_id, station_id, station_name, CAST(reading_date AS TIMESTAMP) + to_hours({HOUR_SQL}) AS measured_hour,
+       line, co2_ppm, pm_ugm3, noise_db, humidity_pct, weather, crowding, ingested_at
+FROM newest LEFT JOIN network ON key = trim(lower(nfc_normalize(station)))
+"""
 
 
 def reading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +167,12 @@ def readings_line_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     (the station's line at position ``reading_id mod k``); rows at unknown
     stations keep their null line."""
     return quality.assign_missing_lines(air_readings(spark, data_dir), stations(spark, data_dir))
+
+
+def readings_conformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current readings with network station and measured hour, written to
+    ``out_dir`` (default: a fresh folder below the shared folder) for later
+    analyses and read back."""
+    out = out_dir or job_dir(spark, "readings_conformed")
+    write_table(quality.conformed(air_readings(spark, data_dir), stations(spark, data_dir)), out)
+    return spark.read.parquet(out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quaisense.operators.graph import nearest_station, route_purity
 from quaisense.operators.louvain import louvain, modularity, simple_graph
 from quaisense.plans import graph as plans
 from tests.conftest import assert_same_rows, duck
@@ -149,3 +150,61 @@ def test_louvain_independent_of_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_route_purity(spark):
+    links = [
+        ("a", "b", "1"), ("b", "a", "1"), ("a", "b", "2"), ("b", "c", "2"), ("a", "a", "3"), ("b", "c", None),
+        ("c", "x", "9"), ("x", "y", "7"), ("y", "x", "8"), ("p", "q", None),
+    ]
+    groups = {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "p": "p", "q": "p"}
+    found = route_purity(
+        spark.createDataFrame(links, "source string, target string, line string"),
+        spark.createDataFrame(list(groups.items()), "node string, community string"),
+    )
+    assert sorted(map(tuple, found.collect())) == [("a", 4, "2", 2, 0.5), ("p", 0, None, 0, None), ("x", 2, "7", 1, 0.5)]
+
+
+def test_community_route_purity_has_every_community(spark, sf_small):
+    rows = plans.community_route_purity(spark, sf_small).collect()
+    named = {r["community"] for r in plans.louvain_communities(spark, sf_small).collect()}
+    assert len(rows) == len(named) and {r["community"] for r in rows} == named
+    assert all(r["top_links"] <= r["links"] for r in rows)
+
+
+def _by_breadth(pairs, stations):
+    """Brute force: from each station, stop by stop."""
+    near, best = {}, {}
+    for a, b in pairs:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    for start in sorted(set(stations) & set(near)):
+        seen, ring, hops = {start}, {start}, 0
+        while ring:
+            for n in ring:
+                best[n] = min(best.get(n, (hops, start)), (hops, start))
+            ring, hops = {m for n in ring for m in near[n]} - seen, hops + 1
+            seen |= ring
+    return {n: (best[n][1], best[n][0]) if n in best else (None, None) for n in near}
+
+
+def test_nearest_station_on_a_long_route(spark, scratch_dir):
+    pairs = [("A", "B"), ("B", "C"), ("C", "B"), ("D", "E"), ("Z", "C"), ("s", "s")] + [(f"n{i}", f"n{i + 1}") for i in range(12)] + [("n0", "A")]
+    stations = ["A", "Z", "s", "unlinked"]
+    found = nearest_station(
+        spark.createDataFrame(pairs, "source string, target string"),
+        spark.createDataFrame([(s,) for s in stations], "station_name string"),
+        scratch_dir,
+    )
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == _by_breadth(pairs, stations)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_stop_station_access(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    pairs = duck(data_dir, "SELECT source, target FROM stop_links")[1]
+    stations = [r[0] for r in duck(data_dir, "SELECT station_name FROM stations")[1]]
+    rows = plans.stop_station_access(spark, data_dir).collect()
+    expected = _by_breadth(pairs, stations)
+    assert len(rows) == len(expected)
+    assert {r[0]: (r[1], r[2]) for r in rows} == expected

@@ -13,6 +13,7 @@ CASES = [
     (plans.pollution_index_rows, plans.POLLUTION_INDEX_ROWS_SQL),
     (plans.alert_labels, plans.ALERT_LABELS_SQL),
     (plans.readings_quality_report, plans.READINGS_QUALITY_REPORT_SQL),
+    (plans.readings_conformed, plans.READINGS_CONFORMED_SQL),
     (plans.time_text_quarantine, plans.TIME_TEXT_QUARANTINE_SQL),
     (plans.late_arrivals, plans.LATE_ARRIVALS_SQL),
     (plans.crowding_check, plans.CROWDING_CHECK_SQL),
