@@ -169,3 +169,24 @@ def near_duplicates(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
     return prints.join(named, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+
+
+def first_of_groups(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
+
+    Groups are those of the texts alone, so rows without an id and different
+    texts under one id are judged like all others.  Rows without an id come
+    last, and a hash of all columns breaks ties.
+    """
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    place = F.struct(F.col(f"`{id}`").isNull().alias("unnamed"), F.col(f"`{id}`").alias("id"), row.alias("row"))
+    prints = fingerprints(docs.select(place.alias("place"), F.col(f"`{text}`").alias("text")), "text", shingle_words)
+    distinct = written(prints.groupBy("fingerprint").agg(F.min("place").alias("place")), "first_fingerprints")
+    groups = components(links(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits).select("a", "b"))
+    named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+    firsts = named.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("place").alias("place"))
+    firsts = written(firsts.select(F.col("place.id").alias("_id"), F.col("place.row").alias("_row")), "first_documents")
+    kept = docs.withColumn("_own", row).join(firsts, F.col(f"`{id}`").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_row")), "left_semi")
+    return kept.dropDuplicates([id, "_own"]).drop("_own")
