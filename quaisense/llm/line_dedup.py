@@ -1,11 +1,14 @@
 """Removing runs of lines that an earlier document already has.
 
-A document is a sequence of line hashes.  In every window of ``run`` lines the
-smallest hash is selected (winnowing), so two equal runs of at least ``run``
-lines always share a selected line at the same place.  Selected lines that
-occur once are dropped at once, which leaves little to compare.  Around each of
-the others the match is extended to both sides, window by window: a window that
-occurs earlier is a repeat, and overlapping windows join to the longest run.
+A document is a sequence of line hashes.  A run counts from RUN_WORDS words or
+``run`` lines on, so one line with enough words is a run by itself.  Compared
+are the shortest windows of lines that count.  Every line of a longer run lies
+in such a window of it, so overlapping windows that occur earlier join to the
+longest run.  A text too short for any window is a single one, and goes where
+an earlier text is the same.
+
+In every window the smallest line hash is selected.  Selected lines that occur
+once are dropped at once, which leaves little to compare.
 
 Nothing is paired: a line shared by a third of all documents costs one row for
 each place, and the earliest place of a window comes from an aggregate that
@@ -17,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaisense.llm.text import WORD, written
+from quaisense.llm.text import word_count, written
 
 RUN_LINES = 3
+RUN_WORDS = 5
 
 
 def _lines(text: Column) -> Column:
@@ -27,24 +31,35 @@ def _lines(text: Column) -> Column:
 
 
 def _windows(lines: Column, run: int) -> Column:
-    """Each window of ``run`` lines: its hash, first and last line and selected line hash."""
+    """The shortest windows that count: hash, first and last line, number of lines and selected line hash."""
+    count = F.size(lines)
+
+    def counts(i: Column, n: int | Column) -> Column:
+        words = F.aggregate(F.slice(lines, i, n), F.lit(0).cast("long"), lambda total, x: total + x["words"])
+        return (words >= RUN_WORDS) | (F.least(F.lit(run), count) == n)
+
+    def starting(i: Column) -> Column:
+        """Sizes of the windows from line ``i`` on that no longer count without their first or their last line."""
+        sizes = F.sequence(F.lit(1), F.least(F.lit(run), count - i + 1))
+        return F.filter(sizes, lambda n: counts(i, n) & ((n == 1) | ~(counts(i, n - 1) & counts(i + 1, n - 1))))
 
-    def window(i: Column) -> Column:
-        part = F.slice(lines, i, run)
+    def window(i: Column, n: Column) -> Column:
+        part = F.slice(lines, i, n)
         return F.struct(
             F.xxhash64(part["hash"]).alias("window"),
             F.array_min(part["hash"]).alias("selected"),
             i.alias("place"),
+            n.alias("size"),
             F.get(part, 0)["line"].alias("first_line"),
-            F.get(part, run - 1)["line"].alias("last_line"),
+            F.get(part, n - 1)["line"].alias("last_line"),
         )
 
-    count = F.size(lines) - (run - 1)
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), window))
+    every = F.transform(F.sequence(F.lit(1), count), lambda i: F.transform(starting(i), lambda n: window(i, n)))
+    return F.when(count > 0, F.flatten(every))
 
 
 def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run: int = RUN_LINES) -> DataFrame:
-    """Windows of ``run`` lines that occur earlier: by id, then by place.
+    """Windows of up to ``run`` lines that occur earlier: by id, then by place.
 
     Returns ``id``, ``text_hash``, ``first_line`` and ``last_line`` (from 0).
     Lines are compared without the white space around them, and lines without
@@ -52,9 +67,9 @@ def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run:
     same document does not count, so the first run stays whole.  Rows that
     repeat id and text count as one document.
     """
-    lines = F.transform(_lines(F.col("text")), lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("hash"), i.alias("line"), x.rlike(WORD).alias("full")))
+    lines = F.transform(_lines(F.col("text")), lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("hash"), i.alias("line"), word_count(x).alias("words")))
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    hashed = rows.select("id", F.xxhash64("text").alias("text_hash"), F.filter(lines, lambda x: x["full"]).alias("lines"))
+    hashed = rows.select("id", F.xxhash64("text").alias("text_hash"), F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
     windows = written(hashed.select("id", "text_hash", F.inline(_windows(F.col("lines"), run))), "line_windows")
 
     # Both tables are written before they are joined: Spark splits a join's hot keys only between two plain shuffles.
@@ -63,7 +78,7 @@ def repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", run:
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "place")
     earliest = met.groupBy("window").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     same = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_hash") == F.col("kept.text_hash"))
-    later = ~same | (F.col("place") >= F.col("kept.place") + run)
+    later = ~same | (F.col("place") >= F.col("kept.place") + F.col("size"))
     return met.join(written(earliest, "earliest_windows"), "window").where(later).select(F.col("id").alias(id), "text_hash", "first_line", "last_line")
 
 
