@@ -1,15 +1,15 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-Repeated passages are pasted into the middle of lines, so the paragraphs
-compared here are cut by content: every paragraph of PARAGRAPH words starts
-where the hash of the next words is the smallest among START_WINDOW places.
-Two texts that share more than 50 words share a whole paragraph.
-
-Paragraphs go through MinHash banding on shingles of five words.  Equal
-paragraphs are merged first.  Paragraphs that agree in a band are compared by
-the exact Jaccard similarity of their shingles, and what is similar enough is
-joined to a component.  The first place of a component is kept, the others are
-marked for removal.
+Repeated passages are pasted into the middle of lines, so texts are compared
+word by word.  A seed is SEED words that start where their hash is the smallest
+among START_WINDOW places; two texts that share SEED + START_WINDOW - 1 words
+in a row always share a seed.  Two passages whose shingles have a Jaccard
+similarity of 0.8 and that differ inside share at least as many.
+
+Every place of a seed is paired with its first place only, so a passage that
+very many documents share costs one row for each of them.  From a seed the two
+texts are aligned to both sides, over changed words too.  The similarity counts
+on the whole aligned passage, and the passage is reported to its last word.
 """
 
 from __future__ import annotations
@@ -19,216 +19,222 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaisense.llm.components import components
-from quaisense.llm.groups import grouped, split_large, whole_groups
 from quaisense.llm.text import written
 
 SHINGLE = 5
-PARAGRAPH = 16
-START_WINDOW = 36
+SEED = 8
+START_WINDOW = 15
+PASSAGE = 15  # fewest words that count as a passage: 16 with another first or last word still do
 SIMILARITY = 0.8
-RECALL = 0.99
-ROWS = 1
-CROWDED = 1000
-CELL_ROWS = 4000
+CHUNK, MARGIN = 128, 64  # words of a first place that are sent to its repeats, and more on both sides
+SKIP, RESUME = 10, 4  # most words changed at one place, and equal words needed after them
 STEP_DOCS = 500
 
 
-def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
-    """Fewest bands of ``rows`` hashes that catch ``recall`` of all pairs of that similarity."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of a text; A to Z are lower-cased."""
+    words = (text or "").encode().lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each shingle of a text; A to Z are lower-cased."""
-    words = text.encode().lower().split()
-    if len(words) < SHINGLE:
-        return np.empty(0, np.uint64)
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    places = len(words) - SHINGLE + 1
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where seeds start, and the hashes of the SEED words there.
+
+    Texts with few places have a seed at each.
+    """
+    places = len(words) - SEED + 1
+    if places <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     mixed = np.zeros(places, np.uint64)
-    for k in range(SHINGLE):
-        mixed = (mixed ^ each[k : k + places]) * np.uint64(0x9E3779B97F4A7C15)
+    for k in range(SEED):
+        mixed = (mixed ^ words[k : k + places]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return mixed
-
-
-def starts(hashes: np.ndarray) -> np.ndarray:
-    """Places where paragraphs start: the smallest hash of each window of START_WINDOW."""
-    full = len(hashes) - (PARAGRAPH - SHINGLE)
-    if full <= 0:
-        return np.empty(0, np.int64)
-    width = min(START_WINDOW, full)
-    views = np.lib.stride_tricks.sliding_window_view(hashes[:full], width)
-    return np.unique(np.concatenate([views[a : a + 65536].argmin(axis=1) + np.arange(a, min(a + 65536, len(views))) for a in range(0, len(views), 65536)]))
-
-
-def _shingles(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return hashes[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-
-
-def paragraphs(docs: DataFrame, id: str, text: str, bands: int) -> DataFrame:
-    """``id``, ``word`` (place of the first word), ``content`` (hash) and ``bands`` of every paragraph.
-
-    Paragraphs that repeat among documents read together have ``bands`` once,
-    so that copies do not pile up in a band.
+    at = np.arange(places)
+    if places >= 2 * START_WINDOW:
+        views = np.lib.stride_tricks.sliding_window_view(mixed, START_WINDOW)
+        at = np.unique(views.argmin(axis=1) + at[: len(views)])
+    return at, mixed[at].view(np.int64)
+
+
+def _forward(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs ``(place in a, place in b, words)`` from the start of both on, over changed words."""
+    runs, i, j = [], 0, 0
+    while True:
+        n = min(len(a) - i, len(b) - j)
+        differ = a[i : i + n] != b[j : j + n]
+        same = int(differ.argmax()) if differ.any() else n
+        if same:
+            runs.append((i, j, same))
+        i, j = i + same, j + same
+        near = a[i : i + SKIP + RESUME, None] == b[None, j : j + SKIP + RESUME]
+        if min(near.shape) < RESUME:
+            return runs
+        rows, columns = (n - RESUME + 1 for n in near.shape)
+        again = np.logical_and.reduce([near[k : k + rows, k : k + columns] for k in range(RESUME)])
+        x, y = np.nonzero(again)
+        if not len(x):
+            return runs
+        nearest = (x + y).argmin()
+        i, j = i + int(x[nearest]), j + int(y[nearest])
+
+
+def aligned(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:
+    """Equal runs around the words ``i`` of ``a`` and ``j`` of ``b``, to both sides."""
+    back = [(i - x - n, j - y - n, n) for x, y, n in _forward(a[:i][::-1], b[:j][::-1])]
+    return back[::-1] + [(i + x, j + y, n) for x, y, n in _forward(a[i:], b[j:])]
+
+
+def similar(runs: list[tuple[int, int, int]], similarity: float) -> list[tuple[int, int, int, int]]:
+    """The widest passages that ``runs`` of two texts form: first and last word in each.
+
+    Runs with up to SKIP other words between them belong together.  A
+    passage's shingles, compared place by place, have the Jaccard similarity
+    asked for.
     """
-    factors = np.random.default_rng(11).integers(1, 1 << 62, bands * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    joined: dict[int, list[list[int]]] = {}
+    for i, j, n in sorted(set(runs)):
+        own = joined.setdefault(i - j, [])
+        if own and i <= own[-1][1]:
+            own[-1][1] = max(own[-1][1], i + n)
+        else:
+            own.append([i, i + n])
+    chains: list[list[tuple[int, int, int, int]]] = []
+    for i, end, shift in sorted((i, end, shift) for shift, own in joined.items() for i, end in own):
+        for chain in reversed(chains):
+            over = max(0, chain[-1][1] - i, chain[-1][3] - (i - shift))
+            if over < min(SHINGLE, end - i) and max(i + over - chain[-1][1], i + over - shift - chain[-1][3]) <= SKIP:
+                chain.append((i + over, end, i + over - shift, end - shift))
+                break
+        else:
+            chains.append([(i, end, i - shift, end - shift)])
+    found = []
+    parts = [np.array(chain) for chain in chains]
+    while parts:
+        runs_ = parts.pop()
+        if not len(runs_):
+            continue
+        common = np.r_[0, np.cumsum(np.maximum(runs_[:, 1] - runs_[:, 0] - SHINGLE + 1, 0))]
+        both = common[None, 1:] - common[:-1, None]
+        length = runs_[None, :, 1] - runs_[:, None, 0]
+        every = length + runs_[None, :, 3] - runs_[:, None, 2] - 2 * (SHINGLE - 1) - both
+        fits = (length >= PASSAGE) & (both > 0) & (both >= similarity * every) & np.tri(len(runs_), dtype=bool).T
+        if fits.any():
+            x, y = np.unravel_index(np.where(fits, length, 0).argmax(), fits.shape)
+            found.append((int(runs_[x, 0]), int(runs_[y, 1]) - 1, int(runs_[x, 2]), int(runs_[y, 3]) - 1))
+            parts += [runs_[:x], runs_[y + 1 :]]
+    return found
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """``id``, ``word`` and ``seed`` of every seed."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[at : at + STEP_DOCS] for b in batches for at in range(0, len(b), STEP_DOCS)):
-            ids, words, sets = [], [], []
-            for doc, t in zip(batch["id"], batch["text"]):
-                if t:
-                    hashes = shingle_hashes(t)
-                    at = starts(hashes)
-                    ids.append(np.full(len(at), doc))
-                    words.append(at)
-                    sets.append(_shingles(hashes, at))
-            if not ids:
-                continue
-            shingles = np.concatenate(sets)
-            keys = np.empty((len(shingles), bands), np.int64)
-            for b in range(bands):
-                key = np.zeros(len(shingles), np.uint64)
-                for f in factors[b * ROWS : (b + 1) * ROWS]:
-                    least = (shingles * f ^ shingles * f >> np.uint64(31)).min(axis=1)
-                    key = (key ^ least) * np.uint64(0xC2B2AE3D27D4EB4F)
-                keys[:, b] = (key ^ np.uint64(b)).view(np.int64)
-            content = np.zeros(len(shingles), np.uint64)
-            for column in shingles.T:
-                content = (content ^ column) * np.uint64(0x9E3779B97F4A7C15)
-                content ^= content >> np.uint64(32)
-            places = {"id": np.concatenate(ids), "word": np.concatenate(words), "content": content.view(np.int64)}
-            once = np.full(len(content), None, object)
-            for first in np.unique(content, return_index=True)[1].tolist():
-                once[first] = keys[first]
-            yield pd.DataFrame(places | {"bands": once})
+            found = [seeds(word_hashes(t)) for t in batch["text"]]
+            ids = np.repeat(batch["id"].to_numpy(), [len(at) for at, _ in found])
+            yield pd.DataFrame({"id": ids, "word": np.concatenate([f[0] for f in found]), "seed": np.concatenate([f[1] for f in found])})
 
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
-    return rows.mapInPandas(cut, "id long, word int, content long, bands array<long>")
+    return docs.mapInPandas(cut, "id long, word int, seed long")
 
 
-def similar(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each set of shingles the place of the first one it is connected with.
+def _chunks(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The words of the chunks that ``pairs`` names, as 32-bit hashes, with MARGIN words on both sides."""
 
-    A set that has been found is not looked for again, so a group of near
-    copies costs one pass over it.
-    """
-    root = np.full(len(shingles), -1)
-    sets = [frozenset(s) for s in shingles]
-    left = list(range(len(sets)))
-    while left:
-        start, *left = left
-        root[start], queue = start, [start]
-        while queue:
-            own, rest = sets[queue.pop()], []
-            for other in left:
-                both = len(own & sets[other])
-                if both >= similarity * (len(own) + len(sets[other]) - both):
-                    root[other] = start
-                    queue.append(other)
-                else:
-                    rest.append(other)
-            left = rest
-    return root
-
-
-def _all_but_one(shingles: Column) -> Column:
-    """Hashes of the set of shingles, whole and without each of them in turn."""
-    each, nothing = F.array_distinct(shingles), F.lit(0).cast("long")
-    whole = F.aggregate(each, nothing, lambda a, x: a.bitwiseXOR(x))
-    return F.transform(F.array_append(each, nothing), lambda x: whole.bitwiseXOR(x))
-
-
-def links(docs: DataFrame, places: DataFrame, id: str, text: str, similarity: float) -> DataFrame:
-    """Pairs of ``content`` that connect all similar paragraphs of ``places``.
-
-    A line that very many documents share puts paragraphs into one band that
-    have little else in common.  Comparing them all would take time that grows
-    with the square of their number.  But of two similar paragraphs each has
-    at most one shingle that the other lacks, so those of a crowded band meet
-    by what is left without one shingle.  A paragraph that repeats shingles of
-    its own can lack two; it then needs a band that is not crowded.
-    """
-    keys = places.select("content", F.struct("id", "word").alias("first"), F.explode("bands").alias("band"))
-    # Overlapping paragraphs of one document always look alike and say nothing.
-    differ = (F.min("content") != F.max("content")) & (F.min("first.id") != F.max("first.id"))
-    shared = keys.groupBy("band").agg(differ.alias("differ")).where("differ").select("band")
-    met = keys.join(written(shared, "shared_bands"), "band", "left_semi")
-    met = written(met.groupBy("band", "content").agg(F.min("first").alias("first")), "paragraph_bands")
-    wanted = met.select("content", F.col("first.id").alias("id"), F.col("first.word").alias("word")).distinct()
-    wanted = wanted.groupBy("id").agg(F.collect_list("word").alias("words"), F.collect_list("content").alias("contents"))
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(wanted, "id")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for t, words, own in zip(batch["text"], batch["words"], batch["contents"]):
-                hashes, at = shingle_hashes(t or ""), np.array(words)
-                fits = at + PARAGRAPH - SHINGLE < len(hashes)
-                found += zip(np.array(own)[fits].tolist(), _shingles(hashes, at[fits]).view(np.int64))
-            yield pd.DataFrame(found, columns=["content", "shingles"])
-
-    shingles = written(rows.mapInPandas(read, "content long, shingles array<long>").dropDuplicates(["content"]), "paragraph_shingles")
-
-    def sized(groups: DataFrame) -> DataFrame:
-        sizes = groups.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return groups.join(written(sizes, "band_sizes"), "band").select("band", "n", "content")
-
-    placed = sized(met.select("band", "content"))
-    crowded = placed.where(F.col("n") > CROWDED).select("content").distinct().join(shingles, "content")
-    almost = written(crowded.select(F.explode(_all_but_one(F.col("shingles"))).alias("band"), "content"), "crowded_paragraphs")
-    cells = split_large(placed.where(F.col("n") <= CROWDED).union(sized(almost)), "band", "n", CELL_ROWS)
+            for doc, t, chunks in zip(batch["id"], batch["text"], batch["chunks"]):
+                words = word_hashes(t).astype(np.uint32)
+                found += [(doc, c, words[max(0, c * CHUNK - MARGIN) : (c + 1) * CHUNK + MARGIN].tobytes()) for c in chunks.tolist()]
+            yield pd.DataFrame(found, columns=["of", "chunk", "words"])
+
+    wanted = pairs.groupBy(F.col("of").alias("id")).agg(F.collect_set("chunk").alias("chunks"))
+    return docs.join(wanted, "id").select("id", "text", "chunks").mapInPandas(cut, "of long, chunk int, words binary")
+
+
+def matches(docs: DataFrame, similarity: float) -> DataFrame:
+    """Passages that stand in an earlier document: ``id``, ``first``, ``last``, the
+    same of the earlier place (``of``, ``of_first``, ``of_last``) and ``seeds``."""
+    places = written(_places(docs), "seeds")
+    firsts = places.groupBy("seed").agg(F.min(F.struct("id", "word")).alias("kept"), F.max("id").alias("last_id"))
+    firsts = firsts.where("last_id != kept.id").select("seed", F.col("kept.id").alias("of"), F.col("kept.word").alias("of_word"))
+    met = places.join(written(firsts, "first_seeds"), "seed").where("id != of")
+    both = F.shiftleft(F.col("word").cast("long"), 32) + F.col("of_word")
+    chunk = F.floor(F.col("of_word") / CHUNK).cast("int")
+    pairs = written(met.groupBy("id", "of", chunk.alias("chunk")).agg(F.collect_list(both).alias("places")), "seed_pairs")
+    near = pairs.join(written(_chunks(docs, pairs), "first_chunks"), ["of", "chunk"])
+    near = near.groupBy("id").agg(F.collect_list(F.struct("of", "chunk", "places", "words")).alias("near"))
+    rows = docs.join(near, "id").select("id", "text", *[F.col(f"near.{c}").alias(c) for c in ("of", "chunk", "places", "words")])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, "band", "cell"):
-            pairs = []
-            for _, group in batch.groupby(["band", "cell"], sort=False):
-                if len(group) > 1:
-                    own = group["content"].to_numpy()
-                    root = similar(group["shingles"].tolist(), similarity)
-                    pairs += [(a, b) for a, b in zip(own.tolist(), own[root].tolist()) if a != b]
-            yield pd.DataFrame(pairs, columns=["a", "b"])
-
-    full = grouped(cells.select("band", "cell", "content").join(shingles, "content"), "band", "cell")
-    return full.mapInPandas(compare, "a long, b long")
+        for batch in batches:
+            found = []
+            for doc, t, *near in batch.itertuples(index=False):
+                full = word_hashes(t)
+                words, runs = full.astype(np.uint32), {}
+                for of, chunk, places, other in zip(*near):
+                    other, begin, own = np.frombuffer(other, np.uint32), max(0, chunk * CHUNK - MARGIN), []
+                    for place in np.sort(places).tolist():
+                        i, j = place >> 32, (place & 0xFFFFFFFF) - begin
+                        if any(a <= i < a + n and i - a == j - b for a, b, n in own):
+                            continue
+                        if np.array_equal(words[i : i + SEED], other[j : j + SEED]):
+                            own += aligned(words, other, i, j)
+                    runs.setdefault(of, []).extend((a, b + begin, n) for a, b, n in own)
+                at, hashes = seeds(full)
+                for of, own in runs.items():
+                    for first, last, of_first, of_last in similar(own, similarity):
+                        inside = hashes[(at >= first) & (at <= last - SEED + 1)]
+                        inside = inside if len(inside) else seeds(full[first : last + 1])[1][:1]
+                        found.append((doc, first, last, of, of_first, of_last, inside))
+            yield pd.DataFrame(found, columns=["id", "first", "last", "of", "of_first", "of_last", "seeds"])
+
+    return rows.mapInPandas(compare, "id long, first int, last int, of long, of_first int, of_last int, seeds array<long>")
 
 
 def repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Every stretch of words that repeats in another document: ``id``, ``first_word``,
     ``last_word``, ``component_id`` and ``removed``.
 
-    Overlapping repeated paragraphs of a document form one stretch, named by
-    the smallest of their components.  ``removed`` is false where the stretch
-    holds the first place (by id, then word) of one of its components.  Null,
-    empty and shorter texts have no paragraphs.  Rows that repeat an id are
-    one document; rows without an id are left out.
+    ``removed`` is true for words that stand in a document with a smaller id
+    too.  A stretch ends where ``removed`` or the component changes.  Shared
+    runs of PASSAGE words or more count; from SEED + START_WINDOW - 1 words on
+    none is missed.  Null, empty and shorter texts have none.  Rows that repeat
+    an id are one document; rows without an id are left out.
     """
     if similarity < SIMILARITY:
         raise ValueError(f"similarity must be at least {SIMILARITY}")
-    places = written(paragraphs(docs, id, text, bands_for(similarity)), "paragraphs")
-    groups = components(links(docs, places, id, text, similarity))
-    contents = places.groupBy("content").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last_id"))
-    named = contents.join(groups, F.col("content") == F.col("node"), "left").where("last_id != first.id or component is not null")
-    named = written(
-        named.select("content", "first", "last_id", F.coalesce("component", "content").alias("component")), "repeated_paragraphs"
-    )
-    firsts = named.groupBy("component").agg(F.min("first").alias("kept"), F.max("last_id").alias("last_id"))
-    firsts = written(firsts.where("last_id != kept.id").drop("last_id"), "first_places")
-    # All places of a large group of copies have one component, so components are looked up once per content.
-    named = written(named.select("content", "component").join(firsts, "component"), "named_paragraphs")
-    hits = places.select("id", "word", "content").join(named, "content")
-    kept = (F.col("id") == F.col("kept.id")) & (F.col("word") == F.col("kept.word"))
-    order = Window.partitionBy("id").orderBy("word")
-    fresh = F.coalesce(F.col("word") >= F.lag("word").over(order) + PARAGRAPH, F.lit(True))
-    runs = hits.select("id", "word", "component", kept.alias("is_kept")).withColumn("run", F.sum(fresh.cast("int")).over(order))
-    return runs.groupBy("id", "run").agg(
-        F.min("word").alias("first_word"),
-        (F.max("word") + PARAGRAPH - 1).alias("last_word"),
-        F.min("component").alias("component_id"),
-        (~F.bool_or("is_kept")).alias("removed"),
-    ).select(F.col("id").alias(id), "first_word", "last_word", "component_id", "removed")
+    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
+    found = written(matches(rows, similarity), "passage_matches")
+    # Passages that share a seed belong together.
+    seed = F.get("seeds", 0)
+    groups = written(components(found.select(seed.alias("a"), F.explode("seeds").alias("b")).distinct()), "passage_groups")
+    later = found.select("id", "first", "last", seed.alias("seed"), F.lit(True).alias("removed"))
+    kept = found.select(F.col("of").alias("id"), F.col("of_first").alias("first"), F.col("of_last").alias("last"), seed.alias("seed"), F.lit(False).alias("removed"))
+    parts = written(later.union(kept).distinct(), "passage_places").join(groups, F.col("seed") == F.col("node"), "left")
+    parts = parts.select("id", "first", "last", "removed", F.coalesce("component", "seed").alias("component")).distinct()
+    columns = ("first", "last", "removed", "component")
+    listed = parts.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("parts"))
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc, *parts in batch.itertuples(index=False):
+                size = int(max(parts[1])) + 1
+                state, component = np.zeros(size + 2, np.int8), np.zeros(size + 2, np.int64)
+                # What is removed overrides what is kept, and the smallest component the others.
+                for first, last, removed, c in sorted(zip(*parts), key=lambda p: (p[2], -int(p[3]))):
+                    state[first + 1 : last + 2], component[first + 1 : last + 2] = 1 + removed, c
+                edges = np.flatnonzero((state[1:] != state[:-1]) | (component[1:] != component[:-1]))
+                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    if state[a + 1]:
+                        out.append((doc, a, b - 1, component[a + 1], state[a + 1] == 2))
+            yield pd.DataFrame(out, columns=["id", "first_word", "last_word", "component_id", "removed"])
+
+    flat = listed.select("id", *[F.col(f"parts.{c}").alias(c) for c in columns])
+    result = flat.mapInPandas(stretches, "id long, first_word int, last_word int, component_id long, removed boolean")
+    return result.select(F.col("id").alias(id), "first_word", "last_word", "component_id", "removed")
