@@ -4,7 +4,8 @@ Three patterns always count.  Everything else that could be a key, a run of 16
 or more key characters with letters and digits, is a candidate.  A network over
 the characters of the candidate and of the text around it decides: filters over
 five characters, the strongest answer of each filter in the context and in the
-candidate, and a logistic layer on top.  It is trained in a second or two on
+candidate, and a logistic layer on top.  Over a long candidate it slides, and
+the highest score counts.  It is trained in a second or two on
 labelled findings, and its threshold is the highest one that keeps the required
 recall on findings held out.
 """
@@ -33,6 +34,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 BEFORE, AFTER, WIDTH, FILTERS = 20, 60, 5, 12
+SHORTEST, BEHIND, STEP = 16, 10, 4  # characters of a key, context after it, and how far the network moves on
 FINDINGS = 3000
 MIN_RECALL = 0.98
 
@@ -60,6 +62,11 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     return found
 
 
+def views(start: int, end: int) -> range:
+    """Where the network looks from: the start, and all along a candidate that does not fit with BEHIND characters after it."""
+    return range(start, end - SHORTEST + 1 if end - start > AFTER - BEHIND else start + 1, STEP)
+
+
 def windows(found: list[tuple[str, int]]) -> np.ndarray:
     """Character codes around each ``(text, start)``: BEFORE before the start and AFTER from it on."""
     cut = [(t[max(0, s - BEFORE) : s].rjust(BEFORE, "\0") + t[s : s + AFTER]).ljust(BEFORE + AFTER, "\0") for t, s in found]
@@ -175,12 +182,14 @@ def scan(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
                 open_ += [(row, a, b) for a, b in candidates(t, spans[row])] if t else []
             if open_:
                 texts = batch["text"].tolist()
-                for at in range(0, len(open_), 4096):
-                    part = open_[at : at + 4096]
-                    score = network.scores(windows([(texts[row], a) for row, a, _ in part]))
-                    for (row, a, b), s in zip(part, score):
-                        if s >= network.threshold:
-                            spans[row].append((a, 3, b))
+                seen = [(k, row, at) for k, (row, a, b) in enumerate(open_) for at in views(a, b)]
+                best = np.zeros(len(open_))
+                for at in range(0, len(seen), 4096):
+                    part = seen[at : at + 4096]
+                    np.maximum.at(best, [k for k, _, _ in part], network.scores(windows([(texts[row], a) for _, row, a in part])))
+                for (row, a, b), s in zip(open_, best):
+                    if s >= network.threshold:
+                        spans[row].append((a, 3, b))
             named = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(s)] for s in spans]
             yield pd.DataFrame({"id": batch["id"], "spans": named})
 
