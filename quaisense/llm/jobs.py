@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaisense.llm import licences, line_dedup, mixing, packing, passages, quality, secret_scan, simhash, topk, url_filter
+from quaisense.llm import (
+    divergence,
+    licences,
+    line_dedup,
+    mixing,
+    packing,
+    passages,
+    quality,
+    quality_model,
+    secret_scan,
+    simhash,
+    topk,
+    url_filter,
+)
 from quaisense.llm.text import word_count, written
 from quaisense.sources.tables import read_table
 
@@ -100,3 +113,15 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of words in the documents that repeats in the corpus."""
     return passages.repeated(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that tell them."""
+    return divergence.audit(read_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, as learnt from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = quality_model.train(docs, read_table(spark, data_dir, "labels"))
+    return quality_model.score(docs.withColumn("held_out", quality_model.held_out()), weights).select("doc_id", "held_out", "score", "predicted")
