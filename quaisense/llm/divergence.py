@@ -84,7 +84,8 @@ def kept_terms(docs: DataFrame, min_docs: int = MIN_DOCS, digest_bits: int = 64)
         .agg(F.min("term").alias("term"), F.max("term").alias("last"))
     )
     texts = written(texts, "digest_texts")
-    shared = texts.where("term != last").select("digest")
+    # Hardly ever a row: written, so that its size is known and nothing is shuffled to meet it.
+    shared = written(texts.where("term != last").select("digest"), "shared_digests")
     apart = _kept(counts.join(shared, "digest", "left_semi").withColumnRenamed("term", "split"), min_docs)
     return kept.join(shared, "digest", "left_anti").unionByName(apart), texts.select("digest", "term")
 
