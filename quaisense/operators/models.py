@@ -29,7 +29,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaisense import schema as S
@@ -159,8 +159,41 @@ class LinearCO2Model:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Score rows (batch or streaming) with ``prediction``."""
-        indexed = PipelineModel(self.spec.pipeline.stages[: len(self.spec.labels)]).transform(rows)
-        return indexed.withColumn("prediction", self.prediction())
+        return self._indexers().transform(rows).withColumn("prediction", self.prediction())
+
+    def _indexers(self) -> PipelineModel:
+        return PipelineModel(self.spec.pipeline.stages[: len(self.spec.labels)])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model below ``path``, a new folder."""
+        rows = [("intercept", 0, self.intercept)]
+        rows += [(c, i, v) for c, block in self.block_coefficients.items() for i, v in enumerate(block)]
+        rows += [(c, 0, v) for c, v in zip(NUMERIC_FEATURES, self.numeric_coefficients)]
+        spark.createDataFrame(rows, "feature string, position int, coefficient double").coalesce(1).write.parquet(f"{path}/coefficients")
+        self._indexers().save(f"{path}/categories")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearCO2Model:
+        """The model that :meth:`save` wrote; it scores, but has no feature pipeline to train with."""
+        indexers = PipelineModel.load(f"{path}/categories")
+        labels = {stage.getInputCol(): list(stage.labels) for stage in indexers.stages}
+        found: dict[str, list[float]] = {}
+        for r in spark.read.parquet(f"{path}/coefficients").orderBy("feature", "position").collect():
+            found.setdefault(r["feature"], []).append(r["coefficient"])
+        return cls(
+            spec=FeatureSpec(labels=labels, pipeline=indexers),
+            intercept=found["intercept"][0],
+            block_coefficients={c: found.get(c, []) for c in labels},
+            numeric_coefficients=[found[c][0] for c in NUMERIC_FEATURES],
+        )
+
+
+def scoreable(readings: DataFrame) -> DataFrame:
+    """Readings whose hour and four numeric features are present and not NaN, with the ``hour``."""
+    rows = with_valid_hour(readings)
+    for c in NUMERIC_FEATURES[1:]:
+        rows = rows.where(F.col(c).isNotNull() & ~F.isnan(c))
+    return rows
 
 
 def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) -> LinearCO2Model:

@@ -4,9 +4,8 @@ validation, and CO2 scoring of feed readings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quaisense.functions.columns import hour_of_day
+from quaisense.operators.models import scoreable
 from quaisense.plans.models import linear_model
 from quaisense.session import job_dir
 from quaisense.sources import feed
@@ -90,6 +89,21 @@ FROM a LEFT JOIN c USING (file_name)
 GROUP BY a.file_name, a.first_arrival, a.deliveries, a.accepted
 """
 
+# Readings and alerts of every station and hour of measurement.
+HOURLY_ALERTS_SQL = rf"""
+WITH readings AS ({FEED_PARSE_SQL}),
+timed AS (
+  SELECT station, co2_ppm / 500 + pm_ugm3 / 80 + noise_db / 90 AS index_, reading_date,
+    TRY_CAST(regexp_extract(time_text,
+      '^(?:\d{{4}}-\d{{2}}-\d{{2}}[ T])?([01]?\d|2[0-3])(?::[0-5]?\d(?::[0-5]?\d(?:\.\d+)?)?)?$', 1) AS INTEGER) AS hour
+  FROM readings
+)
+SELECT station, CAST(reading_date AS TIMESTAMP) + to_hours(hour) AS hour_start, count(*) AS readings,
+  count(*) FILTER (WHERE index_ > 2.0 OR isnan(index_)) AS alerts
+FROM timed WHERE reading_date IS NOT NULL AND hour IS NOT NULL
+GROUP BY ALL
+"""
+
 
 def feed_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the feed files into typed readings.
@@ -114,20 +128,10 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_feed_table(feed_lines(spark, data_dir))[2]
 
 
-def scoreable(readings: DataFrame) -> DataFrame:
-    """Feed readings whose hour and four numeric features are present and not NaN."""
-    rows = readings.withColumn("hour", hour_of_day("time_text"))
-    cond = F.col("hour").isNotNull()
-    for c in ["pm_ugm3", "noise_db", "humidity_pct"]:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
-    return rows.where(cond)
-
-
 def feed_co2_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score feed readings with the linear CO2 model fitted once on the landing readings.
 
-    The model is a column expression, so the same scoring applies unchanged
-    to each micro-batch of the feed stream.
+    :func:`quaisense.streaming.feed_stream.start_co2_scores` does the same to files as they arrive.
     """
     linear = linear_model(spark, data_dir)
     readings = feed.parse_feed_table(feed_lines(spark, data_dir))[0]

@@ -7,42 +7,69 @@ by position, because gateways reorder columns.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quaisense import schema as S
 
 
-def _by_header(spark: SparkSession, path: str, recursive: bool, **options) -> DataFrame:
-    """CSV files below ``path``, columns matched by name.
+# What a column's values may be, the narrowest first: a type and the form its text must have.
+INFERRED_TYPES = {
+    "bigint": r"^[+-]?\d+$",
+    "double": r"^[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|NaN|Infinity)$",
+    "boolean": "^(?i)(true|false)$",
+    "date": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "timestamp_ntz": r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d",
+}
 
-    Files with the same header line are read together; columns that a group
-    lacks are null there.
+
+def _read_by_name(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    """CSV files below ``path`` as text columns, matched by name.
+
+    One scan reads the lines of all files, and each file's header is joined to
+    its lines.  Only the distinct headers reach the driver, never a list of
+    files.  Columns that a file lacks are null there.
     """
     lines = spark.read.option("recursiveFileLookup", recursive).text(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
-    headers = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    found = None
-    for row in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
-        part = spark.read.csv([unquote(f) for f in row["files"]], header=True, **options)
-        part = part.toDF(*[c.removeprefix("\ufeff") for c in part.columns])
-        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
-    return spark.createDataFrame([], StructType([])) if found is None else found
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+    firsts = placed.groupBy("file").agg(F.min(F.struct("place", "value")).alias("first"))
+    headed = placed.join(firsts, "file").select("value", F.ltrim(F.col("first.value"), F.lit("\ufeff")).alias("header"), "place", "first.place")
+    body = headed.toDF("value", "header", "place", "first").where("place != first and value != ''")
+
+    headers = [r[0] for r in firsts.select(F.ltrim(F.col("first.value"), F.lit("\ufeff"))).distinct().collect()]
+    fields = {h: next(csv.reader([h]), []) for h in sorted(headers)}
+    names = list(dict.fromkeys(name for own in fields.values() for name in own))
+    values = F.lit(None).cast("array<string>")
+    for header, own in fields.items():
+        parsed = F.from_csv("value", ", ".join(f"_{i} string" for i in range(len(own))))
+        bound = [parsed[f"_{own.index(n)}"] if n in own else F.lit(None).cast("string") for n in names]
+        values = F.when(F.col("header") == header, F.array(*bound)).otherwise(values)
+    return body.select(values.alias("values")).select(*[F.get("values", F.lit(i)).alias(n) for i, n in enumerate(names)])
 
 
 def scan_csv(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """CSV files with a header (every file below ``path``), column types
-    inferred by the reader.
+    """CSV files with a header (every file below ``path``), with inferred column types.
 
-    Columns are matched by name, whatever their order in a file.  Inference
-    scans the files once more; use it for previews, and :func:`load_readings`
-    or the feed parser for jobs.
+    Columns are matched by name, whatever their order in a file.  A column's
+    type is the narrowest that all its values in all files have; text fits
+    always.  Inference scans the files once more; use it for previews, and
+    :func:`load_readings` or the feed parser for jobs.
     """
-    return _by_header(spark, path, recursive, inferSchema=True)
+    text = _read_by_name(spark, path, recursive)
+    columns = [F.col(f"`{c}`") for c in text.columns]
+    if not columns:
+        return text
+
+    def fits(c: Column, kind: str) -> Column:
+        right = F.trim(c).rlike(INFERRED_TYPES[kind]) & c.try_cast(kind).isNotNull()
+        return F.coalesce(F.bool_and(F.when(c.isNotNull(), right)), F.lit(False))
+
+    found = text.agg(*[F.array(*[fits(c, kind) for kind in INFERRED_TYPES]) for c in columns]).first()
+    types = [next((kind for kind, fit in zip(INFERRED_TYPES, fit) if fit), "string") for fit in found]
+    return text.select(*[c.cast(kind).alias(name) for c, kind, name in zip(columns, types, text.columns)])
 
 
 def _bind_readings(raw: DataFrame) -> DataFrame:
@@ -69,7 +96,7 @@ def load_readings(spark: SparkSession, path: str) -> DataFrame:
     ``try_cast``, so a malformed value becomes null instead of failing the
     job.  Columns other than the twelve are passed through.
     """
-    return _bind_readings(_by_header(spark, path, recursive=False, inferSchema=False))
+    return _bind_readings(_read_by_name(spark, path, recursive=False))
 
 
 def _text_writer(writer):

@@ -1,4 +1,4 @@
-"""Small file-system queries through the cluster's Hadoop file system, so
+"""Small file-system steps through the cluster's Hadoop file system, so
 paths work the same on local disk, HDFS or object stores."""
 
 from __future__ import annotations
@@ -23,3 +23,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)

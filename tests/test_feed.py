@@ -9,9 +9,17 @@ import pytest
 from quaisense import schema as S
 from quaisense.plans import feed as plans
 from quaisense.sources import feed
+from quaisense.streaming import feed_stream
 from tests.conftest import assert_same_rows, duck
 
+
+
+def hourly_alerts(spark, data_dir):
+    return feed_stream.hourly_alerts(plans.feed_parse(spark, data_dir))
+
+
 CASES = [
+    (hourly_alerts, plans.HOURLY_ALERTS_SQL),
     (plans.feed_parse, plans.FEED_PARSE_SQL),
     (plans.feed_quarantine, plans.FEED_QUARANTINE_SQL),
     (plans.feed_file_validation, plans.FEED_FILE_VALIDATION_SQL),

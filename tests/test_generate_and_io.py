@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaisense import schema as S
 from quaisense.operators.generate import synthetic_readings
-from quaisense.sources.csv_io import load_edges, load_readings, write_edge_list, write_readings
+from quaisense.sources.csv_io import load_edges, load_readings, scan_csv, write_edge_list, write_readings
 
 
 def _stations(spark, data_dir):
@@ -71,3 +71,21 @@ def test_edge_list_utf16_round_trip(spark, scratch_dir):
         assert fh.read(2) in (b"\xfe\xff", b"\xff\xfe")
     back = load_edges(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, edges.collect()), key=str)
+
+
+def test_inferred_types_hold_for_all_files(spark, scratch_dir):
+    """Files with different column orders, a byte-order mark, and values of several types in one column."""
+    files = {
+        "a.csv": "time,n,day,flag,x\n7,1,2024-01-02,true,\n8,2,2024-1-3,FALSE,1.5\n",
+        "deep/b.csv": "﻿n,time,extra\n3,18:42,NaN\n4,\"9,5\",2\n\ntime,n,day\n",
+        "deep/c.csv": "n,time,x\n",
+    }
+    for name, text in files.items():
+        path = os.path.join(scratch_dir, "feed", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(text)
+    scanned = scan_csv(spark, os.path.join(scratch_dir, "feed"))
+    assert dict(scanned.dtypes) == {"time": "string", "n": "string", "day": "date", "flag": "boolean", "x": "double", "extra": "string"}
+    rows = sorted(scanned.select("n", "time", "x").collect(), key=str)
+    assert [tuple(r) for r in rows] == [("1", "7", None), ("2", "8", 1.5), ("3", "18:42", None), ("4", "9,5", None), ("time", "n", None)]
