@@ -97,6 +97,7 @@ def exact_mean(c: str | Column) -> Column:
     An aggregate expression: use it inside ``agg``.
     """
     col = _col(c)
-    decimal = col.try_cast("decimal(38,10)")
+    # Below this size, sums of ten million million values still fit.
+    decimal = F.when(F.abs(col) < 1e15, col.try_cast("decimal(38,10)"))
     exact = F.coalesce(decimal.cast("double") == col, col.isNull())
     return F.when(F.bool_and(exact), F.avg(decimal).cast("double")).otherwise(F.avg(col))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense.operators import graph
+from quaisense.operators import louvain as louvain_ops
 from quaisense.operators.louvain import LouvainResult, louvain, simple_graph
 from quaisense.plans.common import source_fingerprint
 from quaisense.session import job_dir
@@ -150,8 +151,7 @@ def stop_network_communities(spark: SparkSession, data_dir: str) -> LouvainResul
 
 
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Louvain communities of the stop network; the final modularity is
-    logged and kept in :func:`stop_network_communities`' result."""
+    """Louvain communities of the stop network; :func:`community_modularity` reports their modularity."""
     return stop_network_communities(spark, data_dir).partition
 
 
@@ -168,6 +168,12 @@ def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modularity of the stop network's communities, and each one's part in it."""
+    partition = stop_network_communities(spark, data_dir).partition
+    return louvain_ops.community_modularity(simple_graph(stop_links(spark, data_dir)), partition)
+
+
 def community_route_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each stop-network community's links that its most common route has."""
     return graph.route_purity(stop_links(spark, data_dir), stop_network_communities(spark, data_dir).partition)

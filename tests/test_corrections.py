@@ -14,7 +14,7 @@ from quaisense.sources.csv_io import load_readings, scan_csv
 
 @pytest.mark.parametrize(
     "values,mean",
-    [((1e30, 0.0), 5e29), ((1e-12, 1e-12), 1e-12), ((0.1, 0.2, None), 0.15), ((float("inf"), 1.0), float("inf")), ((None,), None)],
+    [((1e30, 0.0), 5e29), ((9e27, 9e27, 9e27), 9e27), ((1e-12, 1e-12), 1e-12), ((0.1, 0.2, None), 0.15), ((float("inf"), 1.0), float("inf")), ((None,), None)],
 )
 def test_exact_mean_keeps_every_value(spark, values, mean):
     df = spark.createDataFrame([(v,) for v in values], "x double")

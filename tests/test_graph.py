@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaisense.operators.graph import nearest_station, route_purity
-from quaisense.operators.louvain import louvain, modularity, simple_graph
+from quaisense.operators.louvain import community_modularity, louvain, modularity, simple_graph
 from quaisense.plans import graph as plans
 from tests.conftest import assert_same_rows, duck
 
@@ -79,6 +79,24 @@ def test_louvain_two_triangles(spark):
     assert result.modularity == pytest.approx(5 / 14)
     rows = {r["node"]: r["community"] for r in result.partition.collect()}
     assert rows == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
+    parts = community_modularity(_graph(spark, pairs), result.partition).orderBy("community").collect()
+    assert [tuple(r)[:3] for r in parts] == [("a", 3, 7), ("d", 3, 7)]
+    assert all(r["part"] == pytest.approx(5 / 28) and r["modularity"] == pytest.approx(5 / 14) for r in parts)
+
+
+@pytest.mark.parametrize("job", [plans.louvain_communities, plans.station_communities])
+def test_no_stop_or_station_can_gain_by_moving(spark, sf_small, job):
+    if job is plans.louvain_communities:
+        links = spark.read.parquet(f"{sf_small}/stop_links.parquet")
+    else:
+        links = plans.station_edges(spark, sf_small)
+    pairs = [tuple(r) for r in links.select("source", "target").distinct().collect()]
+    partition = job(spark, sf_small)
+    assert _is_local_optimum(spark, pairs, partition)
+    rows = community_modularity(_graph(spark, pairs), partition).collect()
+    if job is plans.louvain_communities:
+        assert sorted(map(repr, rows)) == sorted(map(repr, plans.community_modularity(spark, sf_small).collect()))
+        assert rows[0]["modularity"] > 0.8
 
 
 def test_louvain_station_network(spark):
