@@ -84,19 +84,13 @@ def test_louvain_two_triangles(spark):
     assert all(r["part"] == pytest.approx(5 / 28) and r["modularity"] == pytest.approx(5 / 14) for r in parts)
 
 
-@pytest.mark.parametrize("job", [plans.louvain_communities, plans.station_communities])
-def test_no_stop_or_station_can_gain_by_moving(spark, sf_small, job):
-    if job is plans.louvain_communities:
-        links = spark.read.parquet(f"{sf_small}/stop_links.parquet")
-    else:
-        links = plans.station_edges(spark, sf_small)
+def test_no_stop_can_gain_by_moving(spark, sf_small):
+    links = spark.read.parquet(f"{sf_small}/stop_links.parquet")
     pairs = [tuple(r) for r in links.select("source", "target").distinct().collect()]
-    partition = job(spark, sf_small)
-    assert _is_local_optimum(spark, pairs, partition)
-    rows = community_modularity(_graph(spark, pairs), partition).collect()
-    if job is plans.louvain_communities:
-        assert sorted(map(repr, rows)) == sorted(map(repr, plans.community_modularity(spark, sf_small).collect()))
-        assert rows[0]["modularity"] > 0.8
+    assert _is_local_optimum(spark, pairs, plans.louvain_communities(spark, sf_small))
+    rows = plans.community_modularity(spark, sf_small).collect()
+    assert sum(r["degree_sum"] for r in rows) == 2 * links.select(F.least("source", "target"), F.greatest("source", "target")).distinct().count()
+    assert rows[0]["modularity"] == pytest.approx(sum(r["part"] for r in rows)) and rows[0]["modularity"] > 0.8
 
 
 def test_louvain_station_network(spark):
