@@ -103,16 +103,22 @@ def similar(runs: list[tuple[int, int, int]], similarity: float) -> list[tuple[i
         else:
             own.append([i, i + n])
     chains: list[list[tuple[int, int, int, int]]] = []
+    near: list[list[tuple[int, int, int, int]]] = []  # chains that a run can still join
     for i, end, shift in sorted((i, end, shift) for shift, own in joined.items() for i, end in own):
-        for chain in reversed(chains):
+        near = [chain for chain in near if i - chain[-1][1] <= SKIP]
+        for chain in reversed(near):
+            if not -SHINGLE < i - shift - chain[-1][3] <= SKIP:
+                continue
             over = max(0, chain[-1][1] - i, chain[-1][3] - (i - shift))
             if over < min(SHINGLE, end - i) and max(i + over - chain[-1][1], i + over - shift - chain[-1][3]) <= SKIP:
                 chain.append((i + over, end, i + over - shift, end - shift))
                 break
         else:
             chains.append([(i, end, i - shift, end - shift)])
-    found = []
-    parts = [np.array(chain) for chain in chains]
+            near.append(chains[-1])
+    # A single run is equal throughout.
+    found = [(a, b - 1, c, d - 1) for ((a, b, c, d), *more) in chains if not more and b - a >= PASSAGE]
+    parts = [np.array(chain) for chain in chains if len(chain) > 1]
     while parts:
         runs_ = parts.pop()
         if not len(runs_):
@@ -178,12 +184,15 @@ def matches(docs: DataFrame, similarity: float) -> DataFrame:
                 words, runs = full.astype(np.uint32), {}
                 for of, chunk, places, other in zip(*near):
                     other, begin, own = np.frombuffer(other, np.uint32), max(0, chunk * CHUNK - MARGIN), []
+                    known: dict[int, list[tuple[int, int]]] = {}  # by how far the places are apart
                     for place in np.sort(places).tolist():
                         i, j = place >> 32, (place & 0xFFFFFFFF) - begin
-                        if any(a <= i < a + n and i - a == j - b for a, b, n in own):
+                        if any(a <= i < end for a, end in known.get(i - j, ())):
                             continue
                         if np.array_equal(words[i : i + SEED], other[j : j + SEED]):
-                            own += aligned(words, other, i, j)
+                            for a, b, n in aligned(words, other, i, j):
+                                own.append((a, b, n))
+                                known.setdefault(a - b, []).append((a, a + n))
                     runs.setdefault(of, []).extend((a, b + begin, n) for a, b, n in own)
                 at, hashes = seeds(full)
                 for of, own in runs.items():
