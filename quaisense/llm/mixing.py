@@ -1,13 +1,16 @@
 """Mixing sources to target weights.
 
-Documents are dealt into shards by a seeded hash.  In a shard the documents of
+Sources are cut into slices of about ``shard_docs`` documents, and a seeded hash
+deals the slices into shards.  A rare source thus lies whole in one shard, where
+its share is not rounded away bit by bit.  In a shard the documents of
 a source, in seeded order, form an endless stream of words that starts over
 when it ends, cut into blocks of ``block_words`` words.  Each shard's blocks
 are apportioned to its sources by the highest quotients of target and odd
 divisor (Sainte-Lague), which gives every source an integer quota.  The quota
 is a run of blocks that starts at a seeded block, so a source with a high
 target repeats its documents evenly and one with a low target gives a seeded
-sample.
+sample.  Blocks are one word by default, so that sources of a few words meet
+their targets too; longer blocks make coarser quotas.
 
 Only single numbers reach the Spark driver, whatever the number of sources,
 and no task holds more than a shard.  All choices hang on ids and seeds, so
@@ -29,8 +32,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quaisense.llm.text import WORD, written
 from quaisense.operators.graph import dense_ids
 
-BLOCK_WORDS = 8
+BLOCK_WORDS = 1
 SHARD_DOCS = 4096
+KEYS = ("doc_id", "source", "size")
 MAX_PASSES = 3
 
 
@@ -108,21 +112,23 @@ def quotas(
     """Quota of every source in every shard.
 
     ``sizes`` has a row per document with ``doc_id``, ``source`` and ``size``;
-    it is read a few times.  Returns ``shards``, ``shard``, ``source``,
-    ``source_size``, ``target``, ``cell_size`` (words of the source in the
-    shard) and ``quota`` (blocks to take).
+    it is read a few times.  Returns ``shards``, ``slices`` (of the source),
+    ``shard``, ``source``, ``source_size``, ``target``, ``cell_size`` (words of
+    the source in the shard) and ``quota`` (blocks to take).
     """
     sources = written(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs")), "mix_sources"
     )
     docs = sources.agg(F.sum("docs")).first()[0] or 0
     shards = max(1, -(-docs // shard_docs))
-    targets = add_targets(written(cyclic_weights(sources.drop("docs"), weights), "mix_weights"), max_passes)
+    sliced = sources.withColumn("slices", F.ceil(F.col("docs") / shard_docs)).drop("docs")
+    targets = written(add_targets(written(cyclic_weights(sliced, weights), "mix_weights"), max_passes), "mix_targets")
     cells = (
-        sizes.groupBy(_shard(shards, seed).alias("shard"), F.col("source").alias("s"))
+        _sharded(sizes.select("doc_id", "source", "size"), targets, shards, seed)
+        .groupBy("shard", F.col("source").alias("s"))
         .agg(F.sum("size").alias("cell_size"))
         .join(targets, F.col("s").eqNullSafe(F.col("source")))
-        .select("shard", "source", "source_size", "target", "cell_size")
+        .select("slices", "shard", "source", "source_size", "target", "cell_size")
     )
 
     def share(cells: pd.DataFrame) -> pd.DataFrame:
@@ -136,8 +142,20 @@ def quotas(
     return shared.withColumn("shards", F.lit(shards).cast("long"))
 
 
-def _shard(shards: int, seed: int):
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards).cast("long"))
+def _sharded(docs: DataFrame, sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``size``) with their ``shard``.
+
+    Only sources of several slices are looked up: at most one for each
+    ``shard_docs`` documents, and Spark broadcasts them if they are small.
+    The size spreads documents without an id.
+    """
+    large = sources.where("slices > 1").select(F.col("source").alias("large_source"), "slices").distinct()
+    part = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.coalesce("slices", F.lit(1)).cast("long"))
+    return (
+        docs.join(large, F.col("source").eqNullSafe(F.col("large_source")), "left")
+        .withColumn("shard", F.pmod(F.xxhash64("source", part, F.lit(seed)), F.lit(shards).cast("long")))
+        .drop("large_source", "slices")
+    )
 
 
 def mix(docs: DataFrame, quotas: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 42) -> DataFrame:
@@ -146,7 +164,8 @@ def mix(docs: DataFrame, quotas: DataFrame, block_words: int = BLOCK_WORDS, seed
 
     Adds ``source_size`` and ``target`` of its source, ``taken`` (words,
     repeats counted) and ``ranges``, the stretches ``(first_word, words)`` to
-    emit: one per full pass and one or two for the pass that is cut.
+    emit: one per full pass and one or two for the pass that is cut.  Columns
+    of ``docs`` with these four names are replaced, all others are kept.
 
     Null sources form a source of their own.  Documents without words are
     kept and give nothing.  Repeated rows count as documents of their own.  An
@@ -154,14 +173,16 @@ def mix(docs: DataFrame, quotas: DataFrame, block_words: int = BLOCK_WORDS, seed
     """
     quotas = written(quotas, "mix_quotas")
     shards = (quotas.agg(F.max("shards")).first()[0]) or 1
-    order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    own = [c for c in docs.columns if c not in ("source_size", "target", "taken", "ranges")]
+    # Other columns travel in one struct, where their names cannot meet those used here.
+    others = F.struct(F.lit(None).cast("int").alias("_"), *[F.col(f"`{c}`").alias(f"_{c}") for c in own if c not in KEYS])
+    placed = _sharded(docs.select(*KEYS, others.alias("others")), quotas, shards, seed)
+    order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("doc_id", "size", F.lit(seed + 1)), "doc_id", "size")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = docs.drop("shard", "begin").withColumn("shard", _shard(shards, seed)).withColumn("begin", end - F.col("size"))
     cells = quotas.select(
         F.col("shard").alias("q_shard"), F.col("source").alias("q_source"), "source_size", "target", "cell_size", "quota"
     )
-    own = [c for c in docs.columns if c not in ("source_size", "target", "taken", "ranges", "shard", "begin")]
-    joined = placed.select(*[F.col(f"`{c}`") for c in own], "shard", "begin").join(
+    joined = placed.withColumn("begin", end - F.col("size")).join(
         cells, (F.col("shard") == F.col("q_shard")) & F.col("source").eqNullSafe(F.col("q_source"))
     )
     words = F.col("quota") * block_words
@@ -187,7 +208,10 @@ def mix(docs: DataFrame, quotas: DataFrame, block_words: int = BLOCK_WORDS, seed
         joined.withColumn("first", first)
         .withColumn("ranges", F.filter(ranges, lambda r: r["words"] > 0))
         .withColumn("taken", F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["words"]))
-        .select(*[F.col(f"`{c}`") for c in own], "source_size", "target", "taken", "ranges")
+        .select(
+            *[F.col(c) if c in KEYS else F.col("others").getField(f"_{c}").alias(c) for c in own],
+            "source_size", "target", "taken", "ranges",
+        )
     )
 
 

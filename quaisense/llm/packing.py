@@ -72,23 +72,18 @@ def tokenize(
             yield pd.DataFrame(rows, columns=columns)
 
     columns = ["id", "piece", "start", "length", "ids"]
-    source = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    pieces = source.mapInPandas(cut, "id long, piece int, start long, length long, ids binary")
+    # As text, because pandas turns a column of numbers and nulls into floats.
+    source = docs.select(F.col(f"`{id}`").cast("string").alias("id"), F.col(f"`{text}`").alias("text"))
+    pieces = source.mapInPandas(cut, "id string, piece int, start long, length long, ids binary")
     kept = ["ids"] if keep_ids else []
-    return pieces.select(F.col("id").alias(id), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *kept)
+    return pieces.select(F.col("id").cast("long").alias(id), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *kept)
 
 
-def _complement(gap: int, counts: np.ndarray, used: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that fill ``gap`` exactly.
+def _complement(gap: int, free: np.ndarray, most: int) -> tuple[int, ...] | None:
+    """At most ``most`` (1 to 3) available lengths that fill ``gap`` exactly.
 
-    ``counts`` is indexed by length, so a sum is looked up by its missing
-    part.  ``used`` is the length that opened the sequence; one of it is taken.
+    ``free`` is indexed by length, so a sum is looked up by its missing part.
     """
-    free = counts[: gap + 1].copy()
-    if used <= gap:
-        free[used] -= 1
-    if gap == 0:
-        return ()
     if free[gap] > 0:
         return (gap,)
 
@@ -97,9 +92,9 @@ def _complement(gap: int, counts: np.ndarray, used: int) -> tuple[int, ...] | No
         fits = longer[(free[longer] > 0) & (free[total - longer] > (longer == total - longer))]
         return (int(fits[-1]), total - int(fits[-1])) if len(fits) else None
 
-    if found := pair(gap):
+    if most > 1 and (found := pair(gap)):
         return found
-    for longest in np.flatnonzero(free[:gap] > 0)[::-1].tolist():
+    for longest in np.flatnonzero(free[:gap] > 0)[::-1].tolist() if most > 2 else ():
         if 3 * longest < gap:
             break
         free[longest] -= 1
@@ -110,37 +105,47 @@ def _complement(gap: int, counts: np.ndarray, used: int) -> tuple[int, ...] | No
     return None
 
 
+def _filled(left: np.ndarray, longest: int, capacity: int, most: int) -> tuple[int, ...]:
+    """Lengths of a sequence that opens with ``longest``: exact complements of
+    up to ``most`` pieces, and the best fitting piece where there is none."""
+    lengths, gap, free = [longest], capacity - longest, left.copy()
+    free[longest] -= 1
+    while gap and len(fits := np.flatnonzero(free[: gap + 1])):
+        if most and (others := _complement(gap, free, most)):
+            return (*lengths, *others)
+        lengths.append(int(fits[-1]))
+        free[fits[-1]] -= 1
+        gap -= int(fits[-1])
+    return tuple(lengths)
+
+
 def plan(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, and how many sequences are filled so.
 
     ``counts[n]`` pieces have length ``n``.  From the longest down, exact
-    complements of one, two or three pieces are used up first; what has none
-    is packed by best fit.
+    complements are used up, and what has none is packed by best fit, at once
+    or after all exact ones.  Complements of several pieces can use up short
+    pieces that long ones need later, so plans with complements of up to
+    three, two, one and no pieces are made, and the one with the fewest
+    sequences is taken.  It never needs more than best fit alone.
     """
-    left, patterns = np.array(counts, np.int64), []
-
-    def use(lengths: tuple[int, ...]) -> None:
-        each, times = np.unique(lengths, return_counts=True)
-        n = int((left[each] // times).min())
-        left[each] -= n * times
-        patterns.append((lengths, n))
-
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            others = _complement(capacity - longest, left, longest)
-            if others is None:
-                break
-            use((longest, *others))
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            lengths, gap, free = [longest], capacity - longest, left.copy()
-            free[longest] -= 1
-            while len(fits := np.flatnonzero(free[: gap + 1])):
-                lengths.append(int(fits[-1]))
-                free[fits[-1]] -= 1
-                gap -= int(fits[-1])
-            use(tuple(lengths))
-    return patterns
+
+    def made(most: int, exact_first: bool) -> list[tuple[tuple[int, ...], int]]:
+        left, patterns = np.array(counts, np.int64), []
+        for exact in (True, False) if exact_first else (False,):
+            for longest in range(capacity, 0, -1):
+                while left[longest]:
+                    lengths = _filled(left, longest, capacity, most)
+                    if exact and sum(lengths) < capacity:
+                        break
+                    each, times = np.unique(lengths, return_counts=True)
+                    n = int((left[each] // times).min())
+                    left[each] -= n * times
+                    patterns.append((lengths, n))
+        return patterns
+
+    plans = [made(most, exact_first) for most in (3, 2, 1, 0) for exact_first in (True, False)]
+    return min(plans, key=lambda patterns: sum(n for _, n in patterns))
 
 
 def _places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, list[int]]]:

@@ -193,6 +193,7 @@ def scan(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
             named = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(s)] for s in spans]
             yield pd.DataFrame({"id": batch["id"], "spans": named})
 
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    found = rows.mapInPandas(find, "id long, spans array<struct<kind:string,start:long,end:long>>")
-    return found.select(F.col("id").alias(id), "spans")
+    # Ids as text, because pandas turns a column of numbers and nulls into floats.
+    rows = docs.select(F.col(f"`{id}`").cast("string").alias("id"), F.col(f"`{text}`").alias("text"))
+    found = rows.mapInPandas(find, "id string, spans array<struct<kind:string,start:long,end:long>>")
+    return found.select(F.col("id").cast("long").alias(id), "spans")

@@ -41,6 +41,54 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(empty, mixing.quotas(empty)).count() == 0
 
 
+def test_rare_sources_meet_their_targets(spark):
+    rng = random.Random(6)
+    rows = [(i, "large", rng.randint(50, 400), 1, "x") for i in range(3000)]
+    rows += [(10_000 + i, "rare", 1, 1, "x") for i in range(10)]
+    rows += [(20_000 + i, f"small {i % 500}", rng.randint(1, 9), 1, "x") for i in range(1000)]
+    rows += [(None, "large", rng.randint(50, 400), 1, "x") for _ in range(500)]
+    # The last columns bear names that a mix might use itself.
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quota int, first string")
+    got = mixing.mix(docs, mixing.quotas(docs, shard_docs=200)).toPandas()
+    assert len(got) == len(rows) and (got["taken"] <= 3 * got["size"]).all()
+    assert set(got["quota"]) == {1} and set(got["first"]) == {"x"}
+    by = got.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(by["target"] - by["taken"]) <= 0.01 * by["target"] + 1).all()
+    assert by.loc["rare", "taken"] == 30
+
+
+def _best_fit(lengths: list[int], capacity: int) -> int:
+    gaps: list[int] = []
+    for n in sorted(lengths, reverse=True):
+        fits = [(gap, i) for i, gap in enumerate(gaps) if gap >= n]
+        if fits:
+            gaps[min(fits)[1]] -= n
+        else:
+            gaps.append(capacity - n)
+    return len(gaps)
+
+
+def test_plans_need_no_more_than_best_fit():
+    rng = random.Random(7)
+    for _ in range(60):
+        capacity = rng.choice([10, 64, 200])
+        lengths = [min(capacity, int(rng.paretovariate(0.7) * rng.choice([1, 8]))) for _ in range(rng.randint(0, 150))]
+        counts = np.bincount(lengths, minlength=capacity + 1) if lengths else np.zeros(capacity + 1, int)
+        patterns = packing.plan(counts, capacity)
+        used = np.zeros(capacity + 1, int)
+        for pattern, times in patterns:
+            assert sum(pattern) <= capacity
+            np.add.at(used, list(pattern), times)
+        assert used.tolist() == counts.tolist()
+        assert sum(times for _, times in patterns) <= _best_fit(lengths, capacity)
+
+
+def test_large_ids_survive_beside_null_ids(spark):
+    docs = spark.createDataFrame([(None, "a b"), (2**60 + 1, "c d")], "doc_id long, text string").coalesce(1)
+    pieces = packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert {r["doc_id"] for r in packing.pack(pieces).collect()} == {None, 2**60 + 1}
+
+
 def test_packing_is_exact_and_tight(spark):
     from tokenizers import Tokenizer
 
