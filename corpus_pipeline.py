@@ -4,6 +4,10 @@ STAGES holds the steps in order.  Each is a function of the session, the
 documents that the step before it kept, and the data folder.  :func:`run`
 applies them to a folder's documents and writes every result before the next
 step reads it, so a failure costs one step at most.
+
+Null texts count as empty and fail the quality rules.  An empty table gives an
+empty result.  Further columns of the documents, whatever their names, pass
+through all steps but the last unchanged.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from quaisense.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that all quality rules keep."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    return _restored(quality.judge(_set_apart(docs), "own_text").where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The sources in the wanted proportions: documents repeated, kept, cut or left out."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = _set_apart(docs).select(
+        "*", F.col("own_doc_id").alias("doc_id"), F.col("own_source").alias("source"), word_count(F.col("own_text")).alias("size")
+    )
     quotas = mixing.quotas(written(sized.select("doc_id", "source", "size"), "document_sizes"))
-    return _with_length(mixing.emit(mixing.mix(sized, quotas)), docs)
+    return _with_length(_restored(mixing.emit(mixing.mix(sized, quotas), "own_text")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,6 +55,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack(written(packing.tokenize(docs, ranks), "pieces"))
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_`` before every name, which no stage gives to a column it adds."""
+    return docs.select(*[F.col(f"`{c}`").alias(f"own_{c}") for c in docs.columns])
+
+
+def _restored(docs: DataFrame) -> DataFrame:
+    """The columns that :func:`_set_apart` renamed, under their old names."""
+    return docs.select(*[F.col(f"`{c}`").alias(c[4:]) for c in docs.columns if c.startswith("own_")])
+
+
 def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs`` and the length of its new texts."""
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
