@@ -97,20 +97,29 @@ def graph_size(readings: DataFrame) -> DataFrame:
 
 
 def station_degree(readings: DataFrame) -> DataFrame:
-    """Per station: observed lines and distinct other stations sharing a line."""
+    """Per station: observed lines and distinct other stations sharing a line.
+
+    Stations with the same set of lines have the same neighbours, so sets of
+    lines are paired, not stations: a line with k stations costs as many pairs
+    as it has different sets, instead of k(k-1).
+    """
     stations = readings.where(F.col("station").isNotNull()).select("station").distinct()
-    lines = station_lines(readings).groupBy("station").agg(F.count(F.lit(1)).alias("lines"))
+    on_lines = station_lines(readings).groupBy("station").agg(F.array_sort(F.collect_list("line")).alias("line_set"))
+    sets = on_lines.groupBy("line_set").agg(F.count(F.lit(1)).alias("members"))
+    by_line = sets.select("line_set", "members", F.explode("line_set").alias("line"))
     neighbours = (
-        station_edges(readings)
-        .groupBy(F.col("source").alias("station"))
-        .agg(F.count_distinct("target").alias("neighbours"))
+        by_line.select("line_set", "line")
+        .join(by_line.select(F.col("line_set").alias("other_set"), "members", "line"), "line")
+        .select("line_set", "other_set", "members")
+        .distinct()
+        .groupBy("line_set")
+        .agg((F.sum("members") - 1).alias("neighbours"))
     )
     return (
-        stations.join(lines, "station", "left")
-        .join(neighbours, "station", "left")
+        stations.join(on_lines.join(neighbours, "line_set"), "station", "left")
         .select(
             "station",
-            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            F.coalesce(F.array_size("line_set"), F.lit(0)).cast("bigint").alias("lines"),
             F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
         )
     )

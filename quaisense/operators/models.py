@@ -26,7 +26,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -199,38 +199,62 @@ def scoreable(readings: DataFrame) -> DataFrame:
 def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) -> LinearCO2Model:
     """Exact least squares with an intercept and no penalty.
 
-    Spark computes the means, variances and the correlation matrix of
-    ``[features, label]`` (distributed aggregates inside MLlib); the driver
-    receives that p x p matrix - p is the feature width, independent of the
-    row count - and solves the standardised normal equations with a
-    pseudo-inverse.  The one-hot blocks make the design singular, so the
-    minimum-norm solution is taken; its fitted values are the unique
-    least-squares fit.
+    The widest one-hot block, the stations, is eliminated first: all other
+    columns and the label are taken as differences from their means over the
+    rows of the same station, which leaves the fit of the others unchanged.
+    Spark computes these means, and the variances and correlations of the
+    differences.  The driver receives one matrix as wide as the other columns,
+    whatever the number of stations, and solves the standardised normal
+    equations.  Each station's own coefficient follows from its means.
+
+    The one-hot blocks make the design singular, so the minimum-norm solution
+    is taken; its fitted values are the unique least-squares fit.  The
+    intercept is that of training rows without a station, or the average over
+    all rows if there are none, so an unseen station scores as an average one.
     """
     import numpy as np
 
-    both = VectorAssembler(inputCols=["features", LABEL], outputCol="_xy").transform(prepared)
-    corr = Correlation.corr(both, "_xy", "pearson").first()[0].toArray()
-    stats = both.select(Summarizer.metrics("mean", "variance").summary(F.col("_xy")).alias("s")).first()["s"]
-    mean = np.asarray(stats["mean"].toArray())
-    sd = np.sqrt(np.asarray(stats["variance"].toArray()))
-    p = spec.width
-    corr = np.nan_to_num(corr, nan=0.0)
-    live = sd[:p] > 0
-    beta = np.zeros(p)
+    block = max(spec.widths, key=spec.widths.get)
+    places, at = {}, 0
+    for c, k in spec.widths.items():
+        places[c] = range(at, at + k)
+        at += k
+    others = [i for i in range(spec.width) if i not in places[block]]
+    sliced = VectorSlicer(inputCol="features", outputCol="_x", indices=others).transform(prepared)
+    rows = (
+        VectorAssembler(inputCols=["_x", LABEL], outputCol="_xy")
+        .transform(sliced)
+        .select(F.col(f"{block}_idx").cast("int").alias("category"), "_xy")
+    )
+    means = rows.groupBy("category").agg(
+        vector_to_array(Summarizer.mean(F.col("_xy"))).alias("mean"), F.count(F.lit(1)).alias("rows")
+    )
+    within = rows.join(means, "category").select(
+        array_to_vector(F.zip_with(vector_to_array("_xy"), "mean", lambda value, mean: value - mean)).alias("_within")
+    )
+    corr = np.nan_to_num(Correlation.corr(within, "_within", "pearson").first()[0].toArray(), nan=0.0)
+    sd = np.sqrt(within.select(Summarizer.variance(F.col("_within"))).first()[0].toArray())
+    p = len(others)
+    live = sd[:p] > 1e-12 * sd[:p].max()
+    beta = np.zeros(spec.width)
     if sd[p] > 0 and live.any():
-        rxx = corr[:p, :p][np.ix_(live, live)]
-        rxy = corr[:p, p][live]
-        gamma, *_ = np.linalg.lstsq(rxx, rxy, rcond=rcond)
-        beta[live] = gamma * sd[p] / sd[:p][live]
-    intercept = float(mean[p] - mean[:p] @ beta)
-    blocks, pos = {}, 0
-    for c in spec.labels:
-        k = spec.widths[c]
-        blocks[c] = [float(v) for v in beta[pos : pos + k]]
-        pos += k
+        gamma, *_ = np.linalg.lstsq(corr[:p, :p][np.ix_(live, live)], corr[:p, p][live], rcond=rcond)
+        beta[np.array(others)[live]] = gamma * sd[p] / sd[:p][live]
+
+    # What the other columns leave of the label, on average, in each category.
+    weights = F.array(*[F.lit(float(-v)) for v in beta[others]], F.lit(1.0))
+    left = F.aggregate(F.zip_with("mean", weights, lambda mean, weight: mean * weight), F.lit(0.0), lambda a, b: a + b)
+    effects = means.select("category", left.alias("effect"), "rows").collect()
+    unknown = [r["effect"] for r in effects if r["category"] == spec.widths[block]]
+    intercept = unknown[0] if unknown else float(np.average([r["effect"] for r in effects], weights=[r["rows"] for r in effects]))
+    for r in effects:
+        if r["category"] < spec.widths[block]:
+            beta[places[block][r["category"]]] = r["effect"] - intercept
     return LinearCO2Model(
-        spec=spec, intercept=intercept, block_coefficients=blocks, numeric_coefficients=[float(v) for v in beta[pos:]]
+        spec=spec,
+        intercept=float(intercept),
+        block_coefficients={c: [float(v) for v in beta[list(own)]] for c, own in places.items()},
+        numeric_coefficients=[float(v) for v in beta[at:]],
     )
 
 

@@ -52,6 +52,32 @@ def test_linear_is_least_squares(spark, sf_small):
     assert abs(got.prediction.mean() / got.co2_ppm.mean() - 1) < 1e-9
 
 
+def test_linear_fit_with_missing_stations(spark):
+    """Rows without a station have only the intercept; lines that hang on the station leave the fit exact."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(300):
+        station = int(rng.integers(0, 12))
+        rows.append((
+            i, f"s{station}" if station else None, f"l{station % 3}", str(rng.choice(["rain", "sun"])), "Lundi", "Faible",
+            int(rng.integers(0, 24)), *rng.normal(50, 9, 3).tolist(), 300 + 10.0 * station + float(rng.normal()),
+        ))
+    train = spark.createDataFrame(
+        rows,
+        "reading_id long, station string, line string, weather string, weekday string, crowding string, "
+        "hour int, pm_ugm3 double, noise_db double, humidity_pct double, co2_ppm double",
+    )
+    spec = models.fit_features(train.where("station is not null"))
+    prepared = models.prepare(spec, train)
+    x = np.array([r[0].toArray() for r in prepared.select("features").collect()])
+    x = np.hstack([np.ones((len(x), 1)), x])
+    y = np.array([r[-1] for r in rows])
+    expected = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    model = models.fit_linear(spec, prepared)
+    got = {r["reading_id"]: r["prediction"] for r in model.transform(train).collect()}
+    assert np.abs(np.array([got[i] for i in range(300)]) - expected).max() < 1e-6
+
+
 def test_tree_laws(spark, sf_small):
     df = _frame(plans.co2_tree(spark, sf_small))
     assert df.prediction.nunique() <= 32
