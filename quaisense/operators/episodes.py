@@ -31,7 +31,9 @@ def alert_episodes(readings: DataFrame, current_only: bool = True) -> DataFrame:
     per station by ``(reading_date, hour, reading_id)``.  An alert is an
     index above 2.0 or NaN.
     """
-    base = latest_versions(readings) if current_only else readings
+    # Versions are packed into one value each, so leave out what is not needed first.
+    used = ["reading_id", "ingested_at", "station", "reading_date", "time_text", "co2_ppm", "pm_ugm3", "noise_db"]
+    base = latest_versions(readings.select(used)) if current_only else readings
     rows = (
         base.select(
             "station",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaisense.operators.cleaning import latest_versions
+from quaisense.session import job_dir
 from quaisense.sources.fs import exists, list_dirs
 
 
@@ -53,6 +54,10 @@ def upsert_latest(
         changed = incoming.join(stored, key, "left").where(
             F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version"))
         ).drop("_stored_version")
+        # Written once, then tested, joined and merged from the files.
+        changes_path = job_dir(spark, "reading_changes")
+        changed.write.mode("errorifexists").parquet(changes_path)
+        changed = spark.read.schema(changed.schema).parquet(changes_path)
         if changed.isEmpty():
             return current_path
         kept = current.join(changed.select(key), key, "left_anti")
