@@ -107,7 +107,7 @@ class Automaton:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (after the first ``://``, A to Z in lower case) and path; both empty without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(_url, instr(_url, '://') + 3)")).otherwise("")
+    rest = F.when(F.instr(url, "://") > 0, F.substr(url, F.instr(url, "://") + 3)).otherwise("")
     rest = F.coalesce(rest, F.lit(""))
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -121,6 +121,7 @@ def judge(urls: DataFrame, rules: Sequence[Rule], url: str = "url", default: str
     A URL that no rule fits has a null ``rule`` and the ``default`` verdict.
     Null URLs and such without ``://`` have empty host and path.  Repeated
     rows are judged one by one; input columns with the new names are replaced.
+    An empty table gives an empty result.
     """
     automaton = Automaton([r.pattern for r in rules])
     best_first = sorted(range(len(rules)), key=lambda i: (-rules[i].rank, -len(rules[i].name), i))
@@ -136,11 +137,12 @@ def judge(urls: DataFrame, rules: Sequence[Rule], url: str = "url", default: str
             yield pd.Series(out)
 
     own = [F.col(f"`{c}`") for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    host, path = host_and_path(F.col("_url"))
-    split = urls.select(*own, F.col(f"`{url}`").alias("_url")).select("*", host.alias("host"), path.alias("path"))
-    decided = split.withColumn("_rule", decide(F.concat(F.lit("."), "host", "path"))).drop("_url")
+    host, path = host_and_path(F.col(f"`{url}`"))
+    # Input columns travel in one struct, where their names cannot meet those used here.
+    split = urls.select(F.struct(*own).alias("own"), host.alias("host"), path.alias("path"))
+    decided = split.withColumn("place", decide(F.concat(F.lit("."), "host", "path")))
     names, verdicts = (F.array(*[F.lit(getattr(r, k)) for r in rules]) for k in ("name", "verdict"))
-    known = F.when(F.col("_rule") >= 0, F.col("_rule"))
+    known = F.when(F.col("place") >= 0, F.col("place"))
     return decided.select(
-        *own, "host", "path", F.get(names, known).alias("rule"), F.coalesce(F.get(verdicts, known), F.lit(default)).alias("verdict")
+        "own.*", "host", "path", F.get(names, known).alias("rule"), F.coalesce(F.get(verdicts, known), F.lit(default)).alias("verdict")
     )

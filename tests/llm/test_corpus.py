@@ -121,11 +121,15 @@ def test_wildcards():
 def test_url_verdicts(spark):
     rules = (url_filter.site_rule("block", "net/"), url_filter.site_rule("allow", "a.net/en/"), *url_filter.SPAM)
     urls = [None, "x", "http://A.NET/en/1?q", "http://a.net", "ftp://b.net/", "https://casino.org", "https://a.org/casino"]
-    docs = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("host", F.lit("old"))
+    docs = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumns({c: F.lit("old") for c in ("host", "_url", "place")})
     got = [(r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge(docs, rules).orderBy("page_id").collect()]
     assert got[:2] == [("", "", None, "allow")] * 2
     assert got[2:5] == [("a.net", "/en/1", "a.net/en/", "allow"), ("a.net", "", None, "allow"), ("b.net", "/", "net/", "block")]
     assert [g[3] for g in got[5:]] == ["block", "allow"]
+    judged = url_filter.judge(docs, rules)
+    assert judged.columns == ["page_id", "url", "_url", "place", "host", "path", "rule", "verdict"]
+    assert {(r["_url"], r["place"]) for r in judged.collect()} == {("old", "old")}
+    assert url_filter.judge(docs.limit(0), rules).count() == 0
 
 
 def test_search_is_exact(spark):
