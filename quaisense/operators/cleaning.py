@@ -44,11 +44,12 @@ def drop_duplicates(df: DataFrame, key: list[str] | None = COPY_KEY) -> DataFram
 
     ``key`` names columns on which equal rows are known to be full copies;
     with ``key=None`` every column is compared (null equals null, NaN equals
-    NaN).  The aggregate combines copies map-side before the shuffle, so a
-    heavily repeated row never lands whole in one task.
+    NaN).  With a key the rows are dealt out by it before copies are looked for:
+    the aggregate sorts whole rows, and doing so before the shuffle as well
+    would spill every large input split to find few copies.
     """
     if key and all(k in df.columns for k in key):
-        return df.dropDuplicates(key)
+        return df.repartition(*key).dropDuplicates(key)
     return df.dropDuplicates()
 
 

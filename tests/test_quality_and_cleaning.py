@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from quaisense.operators.cleaning import clean
 from quaisense.plans import cleaning as cleaning_plans
 from quaisense.plans import quality as plans
+from quaisense.sources.tables import air_readings
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -36,3 +38,10 @@ def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     cols, rows = duck(data_dir, sql)
     assert_same_rows(job(spark, data_dir), cols, rows)
+
+
+def test_rows_are_not_sorted_before_the_shuffle(spark, sf_small):
+    """Copies are looked for only where the rows of a key have met."""
+    plan = clean(air_readings(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange (") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
