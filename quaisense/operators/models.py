@@ -1,4 +1,4 @@
-"""CO2 regression on reading features with Spark MLlib.
+"""CO2 regression on reading features: a linear model, a tree and a forest.
 
 Training rows are the landing readings kept once per copy, complete (no
 null, no NaN) and with a valid hour.  Features are five one-hot blocks
@@ -27,13 +27,13 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaisense import schema as S
 from quaisense.functions.columns import hour_of_day
+from quaisense.operators import trees
 
 NUMERIC_FEATURES = ["hour", "pm_ugm3", "noise_db", "humidity_pct"]
 LABEL = "co2_ppm"
@@ -111,7 +111,8 @@ def fit_features(train: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> F
 
 
 def prepare(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
-    return spec.pipeline.transform(rows).drop("_features_raw")
+    """``rows`` with their category numbers and ``features``; the vectors in between are not kept."""
+    return spec.pipeline.transform(rows).drop("_features_raw", *[f"{c}_vec" for c in spec.labels])
 
 
 def feature_vectors(prepared: DataFrame) -> DataFrame:
@@ -258,15 +259,17 @@ def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) ->
     )
 
 
-def fit_tree(prepared: DataFrame, seed: int = 42):
-    return DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=5, maxBins=32, seed=seed).fit(prepared)
+def fit_tree(spec: FeatureSpec, prepared: DataFrame, seed: int = 42) -> trees.Forest:
+    return _grow(spec, prepared, seed, 1)
 
 
-def fit_forest(prepared: DataFrame, seed: int = 42, num_trees: int = 50):
-    return RandomForestRegressor(
-        featuresCol="features", labelCol=LABEL, numTrees=num_trees, maxDepth=5, maxBins=32, seed=seed,
-        bootstrap=True, featureSubsetStrategy="auto",
-    ).fit(prepared)
+def fit_forest(spec: FeatureSpec, prepared: DataFrame, seed: int = 42, num_trees: int = 50) -> trees.Forest:
+    return _grow(spec, prepared, seed, num_trees)
+
+
+def _grow(spec: FeatureSpec, prepared: DataFrame, seed: int, num_trees: int) -> trees.Forest:
+    categories = {f"{c}_idx": k for c, k in spec.widths.items()}
+    return trees.grow(prepared, categories, NUMERIC_FEATURES, LABEL, trees=num_trees, depth=5, bins=32, seed=seed)
 
 
 def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int = 42) -> dict[str, DataFrame]:
@@ -276,8 +279,8 @@ def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int
     """
     return {
         "LinearRegression": rows.withColumn("prediction", fit_linear(spec, train).prediction()),
-        "DecisionTree": fit_tree(train, seed).transform(rows),
-        "RandomForest": fit_forest(train, seed).transform(rows),
+        "DecisionTree": fit_tree(spec, train, seed).transform(rows),
+        "RandomForest": fit_forest(spec, train, seed).transform(rows),
     }
 
 

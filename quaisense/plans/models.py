@@ -101,14 +101,14 @@ def co2_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co2_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 regression tree CO2 predictions for the training rows."""
-    prepared = features(spark, data_dir)[1]
-    return _predictions(models.fit_tree(prepared).transform(prepared))
+    spec, prepared = features(spark, data_dir)
+    return _predictions(models.fit_tree(spec, prepared).transform(prepared))
 
 
 def co2_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-tree random forest CO2 predictions for the training rows."""
-    prepared = features(spark, data_dir)[1]
-    return _predictions(models.fit_forest(prepared).transform(prepared))
+    spec, prepared = features(spark, data_dir)
+    return _predictions(models.fit_forest(spec, prepared).transform(prepared))
 
 
 _reports: dict[tuple[str, str, str], str] = {}
