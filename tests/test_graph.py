@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quaisense.operators import louvain as louvain_module
 from quaisense.operators.graph import nearest_station, route_purity
 from quaisense.operators.louvain import community_modularity, louvain, modularity, simple_graph
 from quaisense.plans import graph as plans
@@ -117,6 +118,30 @@ def test_louvain_ring_needs_contraction(spark):
     assert modularity(_graph(spark, pairs), result.partition) == pytest.approx(result.modularity)
 
 
+def test_crowded_lines_settle_in_few_rounds(spark):
+    """All stations of a line are neighbours, yet they need not move one at a time."""
+    stops = [[f"s{(line * 33 + i) % 100:03d}" for i in range(40)] for line in range(3)]
+    pairs = [(a, b) for line in stops for a in line for b in line if a < b]
+    result = louvain(_graph(spark, pairs))
+    assert result.rounds <= 3
+    assert _is_local_optimum(spark, pairs, result.partition)
+
+
+def test_louvain_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(louvain_module, "PART_SIZE", 160)
+    monkeypatch.setattr(louvain_module, "WALKED", 100)
+    pairs = _clique_ring(30)
+    result = louvain(_graph(spark, pairs))
+    assert result.modularity > 0.87
+    assert _is_local_optimum(spark, pairs, result.partition)
+
+
+def test_louvain_between_large_communities(spark, monkeypatch):
+    monkeypatch.setattr(louvain_module, "LARGEST_PAIR", 30)
+    pairs = _clique_ring(6)
+    assert _is_local_optimum(spark, pairs, louvain(_graph(spark, pairs)).partition)
+
+
 def test_louvain_self_loops_and_isolated_pairs(spark):
     # made-up graph: a self-loop on a triangle node, a lone self-loop and a lone edge
     pairs = [("a", "b"), ("b", "c"), ("a", "c"), ("a", "a"), ("z", "z"), ("x", "y"), ("y", "x")]
