@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quaisense.operators import episodes, exposure
-from quaisense.plans.common import clean_readings
+from quaisense.plans.common import clean_readings, cleaned_columns
 from quaisense.sources.tables import air_readings, stations
 
 # Readings kept once per copy, without null in any column or NaN in any double.
@@ -160,7 +160,7 @@ def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-particle mean and maximum per line over the cleaned readings."""
-    return exposure.line_stats(clean_readings(spark, data_dir))
+    return exposure.line_stats(cleaned_columns(spark, data_dir))
 
 
 def station_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def most_exposed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CO2 per hour of day, hours from most to least polluted."""
-    return exposure.hourly_peaks(clean_readings(spark, data_dir))
+    return exposure.hourly_peaks(cleaned_columns(spark, data_dir))
 
 
 def top20_stations(spark: SparkSession, data_dir: str) -> DataFrame:

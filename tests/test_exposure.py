@@ -38,3 +38,15 @@ def test_matches_sql(spark, request, which, name, sql, ordered):
     df = getattr(plans, name)(spark, data_dir)
     cols, rows = duck(data_dir, sql)
     assert_same_rows(df, cols, rows, ordered=ordered)
+
+
+@pytest.mark.parametrize("job", [plans.hourly_peaks], ids=lambda job: job.__name__)
+def test_only_columns_in_use_are_shuffled(spark, scratch_dir, job):
+    spark.sql(
+        "SELECT id AS reading_id, DATE'2024-01-01' AS reading_date, '08:00' AS time_text, 400D AS co2_ppm, 8D AS pm_ugm3, 9D AS noise_db, "
+        "1D AS humidity_pct, 'A' AS station, '1' AS line, 'sun' AS weather, 'Lundi' AS weekday, 1 AS iso_week, 'Faible' AS crowding, "
+        "TIMESTAMP_NTZ'2024-01-01 08:00:00' AS ingested_at FROM range(5)"
+    ).write.parquet(f"{scratch_dir}/data/air_readings.parquet")
+    plan = job(spark, f"{scratch_dir}/data")._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression") :].split("\n")[1]
+    assert "co2_ppm" in shuffled and "weather" not in shuffled
