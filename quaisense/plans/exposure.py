@@ -230,7 +230,7 @@ def zone_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global mean and sample standard deviation of the pollution index."""
-    return exposure.index_moments(clean_readings(spark, data_dir))
+    return exposure.index_moments(cleaned_columns(spark, data_dir))
 
 
 def index_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

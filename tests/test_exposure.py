@@ -40,7 +40,7 @@ def test_matches_sql(spark, request, which, name, sql, ordered):
     assert_same_rows(df, cols, rows, ordered=ordered)
 
 
-@pytest.mark.parametrize("job", [plans.hourly_peaks], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [plans.hourly_peaks, plans.index_moments], ids=lambda job: job.__name__)
 def test_only_columns_in_use_are_shuffled(spark, scratch_dir, job):
     spark.sql(
         "SELECT id AS reading_id, DATE'2024-01-01' AS reading_date, '08:00' AS time_text, 400D AS co2_ppm, 8D AS pm_ugm3, 9D AS noise_db, "
