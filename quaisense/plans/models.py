@@ -46,12 +46,26 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot slot and block width of every training row's categorical values."""
-    return models.one_hot_positions(features(spark, data_dir)[0], _train(spark, data_dir))
+    return models.one_hot_positions(encoding(spark, data_dir), _train(spark, data_dir))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vector (as an array) and label of every training row."""
-    return models.feature_vectors(features(spark, data_dir)[1])
+    return models.feature_vectors(models.prepare(encoding(spark, data_dir), _train(spark, data_dir)))
+
+
+_encodings: dict[tuple[str, str, str], models.FeatureSpec] = {}
+_encodings_lock = threading.Lock()
+
+
+def encoding(spark: SparkSession, data_dir: str) -> models.FeatureSpec:
+    """Encoding of the training rows, fitted once per session and source version."""
+    src = table_path(data_dir, "air_readings")
+    key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
+    with _encodings_lock:
+        if key not in _encodings:
+            _encodings[key] = models.fit_features(_train(spark, data_dir))
+    return _encodings[key]
 
 
 _features: dict[tuple[str, str, str], tuple[models.FeatureSpec, str]] = {}
@@ -65,10 +79,9 @@ def features(spark: SparkSession, data_dir: str) -> tuple[models.FeatureSpec, Da
     key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
     with _features_lock:
         if key not in _features:
-            train = _train(spark, data_dir)
-            spec = models.fit_features(train)
+            spec = encoding(spark, data_dir)
             path = job_dir(spark, "co2_features")
-            write_table(models.prepare(spec, train), path)
+            write_table(models.prepare(spec, _train(spark, data_dir)), path)
             _features[key] = spec, path
     spec, path = _features[key]
     return spec, spark.read.parquet(path)

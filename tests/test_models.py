@@ -127,3 +127,8 @@ def test_no_holdout_without_a_late_date(spark):
     rows = spark.sql("SELECT DATE'2024-01-01' + CAST(id > 6 AS INT) AS reading_date FROM range(10)")
     assert models.holdout_cutoff(rows) is None
     assert str(models.holdout_cutoff(rows, train_percent=70)) == "2024-01-02"
+
+
+def test_encodings_need_no_feature_table(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(plans, "features", None)
+    assert plans.category_one_hot(spark, sf_small).count() == 5 * plans.feature_vectors(spark, sf_small).count()
