@@ -11,23 +11,24 @@ label arrays, so the numbering does not depend on library tie rules.  Each
 one-hot block has k slots for k training values; an unseen or null value
 scores as an all-zero block.
 
-The three regressors share one prepared feature table.  The
+The three regressors share one table of category numbers and numeric features;
+none of them needs the long vectors.  The
 one-hot blocks each sum to one (and rare values can repeat another column),
 so the linear design is singular; iterative solvers then stop short of the
 least-squares fit.  The linear model is therefore solved exactly from the
-covariance of the features, which Spark aggregates (see :func:`fit_linear`).
+covariance of the features, which the tasks sum up (see :func:`fit_linear`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,16 +116,24 @@ def prepare(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
     return spec.pipeline.transform(rows).drop("_features_raw", *[f"{c}_vec" for c in spec.labels])
 
 
-def feature_vectors(prepared: DataFrame) -> DataFrame:
-    """``(reading_id, ingested_at, features array<double>, label)``."""
-    return prepared.select(
-        "reading_id", "ingested_at", vector_to_array("features").alias("features"), F.col(LABEL).alias("label")
-    )
+def numbered(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
+    """``rows`` with their category numbers ``*_idx``; unseen and null values have the number after the last."""
+    return PipelineModel(spec.pipeline.stages[: len(spec.labels)]).transform(rows)
+
+
+def feature_vectors(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
+    """``(reading_id, ingested_at, features array<double>, label)`` of :func:`numbered` rows."""
+    zero, blocks = F.lit(0.0), []
+    for c, k in spec.widths.items():
+        at = F.col(f"{c}_idx").cast("int")
+        blocks += [F.array_repeat(zero, at), F.array_repeat(F.lit(1.0), F.when(at < k, 1).otherwise(0)), F.array_repeat(zero, k - 1 - at)]
+    numbers = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
+    return rows.select("reading_id", "ingested_at", F.concat(*blocks, numbers).alias("features"), F.col(LABEL).alias("label"))
 
 
 def one_hot_positions(spec: FeatureSpec, train: DataFrame) -> DataFrame:
     """Per training row and categorical column: block width and hot slot."""
-    indexed = PipelineModel(spec.pipeline.stages[: len(spec.labels)]).transform(train)
+    indexed = numbered(spec, train)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -160,7 +169,7 @@ class LinearCO2Model:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Score rows (batch or streaming) with ``prediction``."""
-        return self._indexers().transform(rows).withColumn("prediction", self.prediction())
+        return numbered(self.spec, rows).withColumn("prediction", self.prediction())
 
     def _indexers(self) -> PipelineModel:
         return PipelineModel(self.spec.pipeline.stages[: len(self.spec.labels)])
@@ -197,15 +206,16 @@ def scoreable(readings: DataFrame) -> DataFrame:
     return rows
 
 
-def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) -> LinearCO2Model:
-    """Exact least squares with an intercept and no penalty.
+def fit_linear(spec: FeatureSpec, rows: DataFrame, rcond: float = 1e-10) -> LinearCO2Model:
+    """Exact least squares with an intercept and no penalty, fitted to :func:`numbered` rows.
 
     The widest one-hot block, the stations, is eliminated first: all other
     columns and the label are taken as differences from their means over the
     rows of the same station, which leaves the fit of the others unchanged.
-    Spark computes these means, and the variances and correlations of the
-    differences.  The driver receives one matrix as wide as the other columns,
-    whatever the number of stations, and solves the standardised normal
+    The rows are read twice, for these means and for the products of the
+    differences.  Tasks add both up and hand over their sums alone, so no row
+    is shuffled.  The driver receives one matrix as wide as the other columns
+    and a line of means per station, and solves the standardised normal
     equations.  Each station's own coefficient follows from its means.
 
     The one-hot blocks make the design singular, so the minimum-norm solution
@@ -213,28 +223,56 @@ def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) ->
     intercept is that of training rows without a station, or the average over
     all rows if there are none, so an unseen station scores as an average one.
     """
-    import numpy as np
-
     block = max(spec.widths, key=spec.widths.get)
     places, at = {}, 0
     for c, k in spec.widths.items():
         places[c] = range(at, at + k)
         at += k
     others = [i for i in range(spec.width) if i not in places[block]]
-    sliced = VectorSlicer(inputCol="features", outputCol="_x", indices=others).transform(prepared)
-    rows = (
-        VectorAssembler(inputCols=["_x", LABEL], outputCol="_xy")
-        .transform(sliced)
-        .select(F.col(f"{block}_idx").cast("int").alias("category"), "_xy")
-    )
-    means = rows.groupBy("category").agg(
-        vector_to_array(Summarizer.mean(F.col("_xy"))).alias("mean"), F.count(F.lit(1)).alias("rows")
-    )
-    within = rows.join(means, "category").select(
-        array_to_vector(F.zip_with(vector_to_array("_xy"), "mean", lambda value, mean: value - mean)).alias("_within")
-    )
-    corr = np.nan_to_num(Correlation.corr(within, "_within", "pearson").first()[0].toArray(), nan=0.0)
-    sd = np.sqrt(within.select(Summarizer.variance(F.col("_within"))).first()[0].toArray())
+    groups = spec.widths[block] + 1
+    widths = {c: k for c, k in spec.widths.items() if c != block}
+    used = rows.select(*[F.col(f"{c}_idx").cast("int").alias(c) for c in spec.widths], *NUMERIC_FEATURES, LABEL)
+
+    def design(part: pd.DataFrame) -> np.ndarray:
+        """The other columns and the label."""
+        out, begin = np.zeros((len(part), len(others) + 1)), 0
+        for c, k in widths.items():
+            known = np.flatnonzero(part[c] < k)
+            out[known, begin + part[c].to_numpy()[known]] = 1.0
+            begin += k
+        out[:, begin:] = part[[*NUMERIC_FEATURES, LABEL]].to_numpy(float)
+        return out
+
+    def station_sums(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = np.zeros(groups), np.zeros((groups, len(others) + 1))
+        for part in parts:
+            own, order = part[block].to_numpy(), np.argsort(part[block].to_numpy(), kind="stable")
+            found, begin = np.unique(own[order], return_index=True)
+            n += np.bincount(own, minlength=len(n))
+            total[found] += np.add.reduceat(design(part)[order], begin)
+        seen = np.flatnonzero(n)
+        yield pd.DataFrame({"category": seen, "rows": n[seen], "total": list(total[seen])})
+
+    summed = used.mapInPandas(station_sums, "category int, rows double, total array<double>")
+    summed = summed.select("category", "rows", F.posexplode("total").alias("at", "total"))
+    summed = summed.groupBy("category", "at").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total")).toPandas()
+    counts, means = np.zeros(groups), np.zeros((groups, len(others) + 1))
+    counts[summed["category"]] = summed["rows"]
+    means[summed["category"], summed["at"]] = summed["total"] / summed["rows"]
+
+    def products(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(others) + 1, len(others) + 1))
+        for part in parts:
+            within = design(part) - means[part[block]]
+            total += within.T @ within
+        yield pd.DataFrame({"at": np.arange(total.size), "total": total.ravel()})
+
+    found = used.mapInPandas(products, "at int, total double").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    spread = np.zeros((len(others) + 1) ** 2)
+    spread[found["at"]] = found["total"]
+    spread = spread.reshape(len(others) + 1, -1)
+    sd = np.sqrt(np.diag(spread))
+    corr = spread / np.where(sd > 0, sd, 1.0) / np.where(sd > 0, sd, 1.0)[:, None]
     p = len(others)
     live = sd[:p] > 1e-12 * sd[:p].max()
     beta = np.zeros(spec.width)
@@ -243,14 +281,9 @@ def fit_linear(spec: FeatureSpec, prepared: DataFrame, rcond: float = 1e-10) ->
         beta[np.array(others)[live]] = gamma * sd[p] / sd[:p][live]
 
     # What the other columns leave of the label, on average, in each category.
-    weights = F.array(*[F.lit(float(-v)) for v in beta[others]], F.lit(1.0))
-    left = F.aggregate(F.zip_with("mean", weights, lambda mean, weight: mean * weight), F.lit(0.0), lambda a, b: a + b)
-    effects = means.select("category", left.alias("effect"), "rows").collect()
-    unknown = [r["effect"] for r in effects if r["category"] == spec.widths[block]]
-    intercept = unknown[0] if unknown else float(np.average([r["effect"] for r in effects], weights=[r["rows"] for r in effects]))
-    for r in effects:
-        if r["category"] < spec.widths[block]:
-            beta[places[block][r["category"]]] = r["effect"] - intercept
+    effects = means @ np.r_[-beta[others], 1.0]
+    intercept = effects[-1] if counts[-1] else float(np.average(effects, weights=counts))
+    beta[list(places[block])] = np.where(counts[:-1] > 0, effects[:-1] - intercept, 0.0)
     return LinearCO2Model(
         spec=spec,
         intercept=float(intercept),
@@ -272,22 +305,21 @@ def _grow(spec: FeatureSpec, prepared: DataFrame, seed: int, num_trees: int) ->
     return trees.grow(prepared, categories, NUMERIC_FEATURES, LABEL, trees=num_trees, depth=5, bins=32, seed=seed)
 
 
-def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int = 42) -> dict[str, DataFrame]:
-    """Fit the three regressors to ``train`` and score ``rows``; both are prepared.
+def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Fit the three regressors to ``train`` and score ``rows``, one column per model; both are numbered.
 
     ``train`` is read several times, so pass a written or persisted table.
     """
-    return {
-        "LinearRegression": rows.withColumn("prediction", fit_linear(spec, train).prediction()),
-        "DecisionTree": fit_tree(spec, train, seed).transform(rows),
-        "RandomForest": fit_forest(spec, train, seed).transform(rows),
-    }
+    scored = rows.withColumn("LinearRegression", fit_linear(spec, train).prediction())
+    for name, fit in (("DecisionTree", fit_tree), ("RandomForest", fit_forest)):
+        scored = fit(spec, train, seed).transform(scored, name)
+    return scored
 
 
-def prediction_report(scored: dict[str, DataFrame], columns: list[str]) -> DataFrame:
-    """``model``, the given columns and ``prediction`` of every model's scored rows."""
-    parts = [scored[name].select(F.lit(name).alias("model"), *columns, "prediction") for name in S.MODEL_NAMES]
-    return reduce(DataFrame.unionByName, parts)
+def prediction_report(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """``model``, the given columns and ``prediction``: a row for every model and scored row."""
+    each = F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction")) for name in S.MODEL_NAMES])
+    return scored.select(*columns, F.explode(each).alias("_each")).select("_each.model", *columns, "_each.prediction")
 
 
 def holdout_cutoff(rows: DataFrame, train_percent: int = 80) -> date | None:

@@ -71,8 +71,8 @@ class Forest:
             at = np.where(own < 0, at, 2 * at + 1 + right)
         return at
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``prediction``, the mean over the trees."""
+    def transform(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """``rows`` with their prediction, the mean over the trees, as column ``name``."""
 
         @F.pandas_udf("double")
         def predicted(part: pd.DataFrame) -> pd.Series:
@@ -80,7 +80,7 @@ class Forest:
             found = [self.value[tree][self.nodes(codes, tree, self.depth)] for tree in range(len(self.value))]
             return pd.Series(np.mean(found, axis=0))
 
-        return rows.withColumn("prediction", predicted(F.struct(*self.columns)))
+        return rows.withColumn(name, predicted(F.struct(*self.columns)))
 
 
 def grow(

@@ -7,6 +7,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaisense import schema as S
 from quaisense.operators import models
 from quaisense.plans.exposure import CLEAN_READINGS_SQL, HOUR_SQL
 from quaisense.plans.common import clean_readings, source_fingerprint, write_table
@@ -51,9 +52,16 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vector (as an array) and label of every training row."""
-    return models.feature_vectors(models.prepare(encoding(spark, data_dir), _train(spark, data_dir)))
+    return _vectors(encoding(spark, data_dir), _train(spark, data_dir))
 
 
+def _vectors(spec: models.FeatureSpec, train: DataFrame) -> DataFrame:
+    return models.feature_vectors(spec, models.numbered(spec, train))
+
+
+# Of the categories as text, only the station is shown beside predictions.
+_UNUSED = [c for c in S.CATEGORY_COLUMNS if c != "station"]
+
 _encodings: dict[tuple[str, str, str], models.FeatureSpec] = {}
 _encodings_lock = threading.Lock()
 
@@ -73,15 +81,15 @@ _features_lock = threading.Lock()
 
 
 def features(spark: SparkSession, data_dir: str) -> tuple[models.FeatureSpec, DataFrame]:
-    """Encoding and feature table of the training rows, prepared and written
-    once per session and source version; every model trains on this table."""
+    """Encoding and feature table (category numbers and numeric features) of the training
+    rows, written once per session and source version; every model trains on this table."""
     src = table_path(data_dir, "air_readings")
     key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
     with _features_lock:
         if key not in _features:
             spec = encoding(spark, data_dir)
             path = job_dir(spark, "co2_features")
-            write_table(models.prepare(spec, _train(spark, data_dir)), path)
+            write_table(models.numbered(spec, _train(spark, data_dir)).drop(*_UNUSED), path)
             _features[key] = spec, path
     spec, path = _features[key]
     return spec, spark.read.parquet(path)
@@ -124,13 +132,14 @@ def co2_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(models.fit_forest(spec, prepared).transform(prepared))
 
 
+_SCORED = ["reading_id", "ingested_at", "station", "time_text", models.LABEL]
 _reports: dict[tuple[str, str, str], str] = {}
 _reports_lock = threading.Lock()
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models' in-sample predictions, trained and written once per
-    session and source version; later jobs (fit metrics, the batch report)
+    """The three models' in-sample predictions, a column for each, trained and written
+    once per session and source version; later jobs (fit metrics, the batch report)
     read the written table instead of training again."""
     src = table_path(data_dir, "air_readings")
     key = (spark.sparkContext.applicationId, src, source_fingerprint(spark, src))
@@ -139,20 +148,19 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
             spec, prepared = features(spark, data_dir)
             scored = models.score_models(spec, prepared, prepared)
             path = job_dir(spark, "co2_models")
-            columns = ["reading_id", "ingested_at", "station", "time_text", models.LABEL]
-            write_table(models.prediction_report(scored, columns), path)
+            write_table(scored.select(*_SCORED, *S.MODEL_NAMES), path)
             _reports[key] = path
     return spark.read.parquet(_reports[key])
 
 
 def co2_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models' predictions for every training row (features prepared once)."""
-    return prediction_table(spark, data_dir)
+    return models.prediction_report(prediction_table(spark, data_dir), _SCORED)
 
 
 def model_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample RMSE and R squared per model."""
-    return models.fit_metrics(prediction_table(spark, data_dir)).orderBy(F.col("model"))
+    return models.fit_metrics(co2_models(spark, data_dir)).orderBy(F.col("model"))
 
 
 def co2_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -174,7 +182,7 @@ def co2_holdout_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     else:
         train = rows.where(F.col("reading_date") < F.lit(cutoff))
         spec = models.fit_features(train)
-        write_table(models.prepare(spec, rows), f"{out}/features")
+        write_table(models.numbered(spec, rows).drop(*S.CATEGORY_COLUMNS), f"{out}/features")
         prepared = spark.read.parquet(f"{out}/features")
         earlier = F.col("reading_date") < F.lit(cutoff)
         scored = models.score_models(spec, prepared.where(earlier), prepared.where(~earlier))

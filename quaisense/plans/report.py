@@ -19,7 +19,7 @@ from quaisense.operators import exposure
 from quaisense.operators.generate import synthetic_readings as generate
 from quaisense.operators.graph import dense_ids
 from quaisense.plans.common import clean_readings
-from quaisense.plans.models import prediction_table
+from quaisense.plans.models import co2_models
 from quaisense.session import job_dir
 from quaisense.sources.csv_io import write_readings
 from quaisense.sources.tables import air_readings, stations
@@ -57,7 +57,7 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     add("index_anomalies", anomalies, F.col("station"), F.col("pollution_index"),
         F.concat_ws(" ", F.col("reading_date").cast("string"), F.col("time_text")),
         [-F.col("pollution_index"), F.col("reading_id"), F.col("ingested_at")])
-    report = prediction_table(spark, data_dir)
+    report = co2_models(spark, data_dir)
     for name in S.MODEL_NAMES:
         add(f"prediction:{name}", report.where(F.col("model") == name), F.col("station"), F.col("prediction"),
             F.format_string("%s actual %.1f", F.col("time_text"), F.col("co2_ppm")),

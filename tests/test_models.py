@@ -132,3 +132,15 @@ def test_no_holdout_without_a_late_date(spark):
 def test_encodings_need_no_feature_table(spark, sf_small, monkeypatch):
     monkeypatch.setattr(plans, "features", None)
     assert plans.category_one_hot(spark, sf_small).count() == 5 * plans.feature_vectors(spark, sf_small).count()
+
+
+def test_models_train_without_long_vectors(spark, sf_small):
+    spec, table = plans.features(spark, sf_small)
+    assert "features" not in table.columns
+    assert {f"{c}_idx" for c in spec.labels} <= set(table.columns)
+
+
+def test_models_are_scored_in_one_pass(spark, sf_small):
+    wide = plans.prediction_table(spark, sf_small)
+    assert wide.count() == plans._train(spark, sf_small).count()
+    assert plans.co2_models(spark, sf_small).count() == 3 * wide.count()
