@@ -66,13 +66,16 @@ def latest_versions(df: DataFrame, key: str = "reading_id", version: str = "inge
     """The most recent version of each reading: per ``key``, the row with the
     greatest ``version``, all columns as stored (nulls and NaN kept).
 
-    Built as an aggregate with ``max_by`` so copies and old versions are
-    combined map-side; the result does not depend on arrival order.
+    Built as an aggregate with ``max_by``, so the result does not depend on
+    arrival order.  The rows are dealt out by ``key`` first, as in
+    :func:`drop_duplicates`: the aggregate sorts whole rows, and a task would
+    otherwise hold all rows of a large input split in memory to find few old versions.
     """
     cols = [c for c in df.columns]
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
     return (
-        df.groupBy(key)
+        df.repartition(key)
+        .groupBy(key)
         .agg(F.max_by(packed, F.col(version)).alias("_row"))
         .select(*[F.col(f"_row.`{c}`").alias(c) for c in cols])
     )

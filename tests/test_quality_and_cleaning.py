@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quaisense.operators.cleaning import clean
+from quaisense.operators.cleaning import clean, latest_versions
 from quaisense.plans import cleaning as cleaning_plans
 from quaisense.plans import quality as plans
 from quaisense.sources.tables import air_readings
@@ -40,6 +40,13 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), cols, rows)
 
 
+def test_old_versions_are_not_sorted_before_the_shuffle(spark, sf_small):
+    """Versions are compared only where the rows of a reading have met."""
+    plan = latest_versions(air_readings(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
+
+
 def test_rows_are_not_sorted_before_the_shuffle(spark, sf_small):
     """Copies are looked for only where the rows of a key have met."""
     plan = clean(air_readings(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
