@@ -38,6 +38,7 @@ from quaisense.operators import trees
 
 NUMERIC_FEATURES = ["hour", "pm_ugm3", "noise_db", "humidity_pct"]
 LABEL = "co2_ppm"
+FOREST_TREES = 50
 
 
 def with_valid_hour(cleaned: DataFrame) -> DataFrame:
@@ -293,26 +294,27 @@ def fit_linear(spec: FeatureSpec, rows: DataFrame, rcond: float = 1e-10) -> Line
 
 
 def fit_tree(spec: FeatureSpec, prepared: DataFrame, seed: int = 42) -> trees.Forest:
-    return _grow(spec, prepared, seed, 1)
+    return _grow(spec, prepared, seed, [1])[0]
 
 
-def fit_forest(spec: FeatureSpec, prepared: DataFrame, seed: int = 42, num_trees: int = 50) -> trees.Forest:
-    return _grow(spec, prepared, seed, num_trees)
+def fit_forest(spec: FeatureSpec, prepared: DataFrame, seed: int = 42, num_trees: int = FOREST_TREES) -> trees.Forest:
+    return _grow(spec, prepared, seed, [num_trees])[0]
 
 
-def _grow(spec: FeatureSpec, prepared: DataFrame, seed: int, num_trees: int) -> trees.Forest:
+def _grow(spec: FeatureSpec, prepared: DataFrame, seed: int, sizes: list[int]) -> list[trees.Forest]:
     categories = {f"{c}_idx": k for c, k in spec.widths.items()}
-    return trees.grow(prepared, categories, NUMERIC_FEATURES, LABEL, trees=num_trees, depth=5, bins=32, seed=seed)
+    return trees.grow_all(prepared, categories, NUMERIC_FEATURES, LABEL, sizes=sizes, depth=5, bins=32, seed=seed)
 
 
 def score_models(spec: FeatureSpec, train: DataFrame, rows: DataFrame, seed: int = 42) -> DataFrame:
     """Fit the three regressors to ``train`` and score ``rows``, one column per model; both are numbered.
 
-    ``train`` is read several times, so pass a written or persisted table.
+    ``train`` is read several times, so pass a written or persisted table.  The tree
+    and the forest, those of :func:`fit_tree` and :func:`fit_forest`, grow together.
     """
     scored = rows.withColumn("LinearRegression", fit_linear(spec, train).prediction())
-    for name, fit in (("DecisionTree", fit_tree), ("RandomForest", fit_forest)):
-        scored = fit(spec, train, seed).transform(scored, name)
+    for name, grown in zip(("DecisionTree", "RandomForest"), _grow(spec, train, seed, [1, FOREST_TREES])):
+        scored = grown.transform(scored, name)
     return scored
 
 

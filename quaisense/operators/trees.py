@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 1 << 18
+# Rows that are summed at a time, few enough for a processor's cache.
+BLOCK_ROWS = 1 << 14
 # Column types that tell rows apart in a bootstrap sample; vectors repeat what the numbers say.
 PLAIN = ("int", "bigint", "double", "timestamp", "timestamp_ntz")
 # How often a bootstrap sample takes a row, for each of 65,536 equally likely draws.
-TAKEN = np.searchsorted(list(accumulate(exp(-1) / factorial(k) for k in range(9))), (np.arange(1 << 16) + 0.5) / (1 << 16))
+TAKEN = np.searchsorted(list(accumulate(exp(-1) / factorial(k) for k in range(9))), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int8)
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,6 +56,13 @@ class Forest:
         self.low, self.high = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
         self.value = np.full(shape, np.nan)
 
+    def part(self, begin: int, end: int) -> Forest:
+        """The forest of the trees from ``begin`` up to ``end``."""
+        own = Forest(self.categories, self.cuts, end - begin, self.depth)
+        for name in ("column", "low", "high", "value"):
+            setattr(own, name, getattr(self, name)[begin:end])
+        return own
+
     def codes(self, rows: pd.DataFrame) -> np.ndarray:
         """Category numbers and numbers of ranges, one line per column."""
         known = [np.minimum(rows[c].to_numpy(), k) for c, k in self.categories.items()]
@@ -87,7 +96,16 @@ def grow(
     rows: DataFrame, categories: dict[str, int], numbers: list[str], label: str, *,
     trees: int = 1, depth: int = 5, bins: int = 32, seed: int = 42,
 ) -> Forest:
-    """A regression tree, or a forest if ``trees`` is above 1.
+    """A regression tree, or a forest if ``trees`` is above 1; see :func:`grow_all`."""
+    return grow_all(rows, categories, numbers, label, sizes=[trees], depth=depth, bins=bins, seed=seed)[0]
+
+
+def grow_all(
+    rows: DataFrame, categories: dict[str, int], numbers: list[str], label: str, *,
+    sizes: list[int], depth: int = 5, bins: int = 32, seed: int = 42,
+) -> list[Forest]:
+    """For each of ``sizes`` a forest of as many trees, or a regression tree if it is 1,
+    all grown in the same passes over the rows.
 
     A forest's trees each take a bootstrap sample of the rows, and each node a
     third of the features, every category value being one.  Numbers are split
@@ -96,7 +114,10 @@ def grow(
     """
     shares = [i / bins for i in range(1, bins)]
     quantiles = rows.approxQuantile(numbers, shares, 0.1 / bins)
-    forest = Forest(categories, {c: np.unique(np.array(q, float)) for c, q in zip(numbers, quantiles)}, trees, depth)
+    cuts = {c: np.unique(np.array(q, float)) for c, q in zip(numbers, quantiles)}
+    forest = Forest(categories, cuts, sum(sizes), depth)
+    # The number of every tree in its own forest; none for a tree that stands alone.
+    drawn = [at if size > 1 else None for size in sizes for at in range(size)]
     # The last code of a category column stands for unknown values, which no split picks out.
     widths = [k + 1 for k in categories.values()] + [len(cuts) + 1 for cuts in forest.cuts.values()]
     starts = np.r_[0, np.cumsum(widths)]
@@ -108,21 +129,33 @@ def grow(
 
     def sums(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.DataFrame]:
         """Rows and labels per tree, node of the level and code."""
-        first = (1 << level) - 1
+        first, here = (1 << level) - 1, 1 << level
         for part in _chunks(batches):
             codes, labels, draws = forest.codes(part), part[label].to_numpy(float), part["_draw"].to_numpy()
-            for tree in range(trees):
-                weight = _taken(draws, tree) if trees > 1 else np.ones(len(part))
-                live = np.flatnonzero(weight)
-                at = forest.nodes(codes, tree, level, live) - first
-                at, live = at[at >= 0], live[at >= 0]
-                weight, weighted = weight[live], weight[live] * labels[live]
-                for own, width, start in zip(codes, widths, starts):
-                    key = at * width + own[live]
-                    n, total = np.bincount(key, weight), np.bincount(key, weighted)
-                    found = np.flatnonzero(n)
-                    node, slot = found // width + first, found % width + start
-                    yield pd.DataFrame({"tree": tree, "node": node, "slot": slot, "n": n[found], "total": total[found]})
+            blocks = [slice(begin, begin + BLOCK_ROWS) for begin in range(0, len(part), BLOCK_ROWS)]
+            blocks = [(np.ascontiguousarray(codes[:, own]), labels[own], draws[own]) for own in blocks]
+            for tree, draw in enumerate(drawn):
+                held = [np.zeros((2, here * width)) for width in widths]
+                for codes, labels, draws in blocks:
+                    weight = np.ones(len(draws)) if draw is None else _taken(draws, draw)
+                    live = np.flatnonzero(weight)
+                    at = forest.nodes(codes, tree, level, live) - first
+                    at, live = at[at >= 0], live[at >= 0]
+                    weight = weight[live]
+                    weighted = weight * labels[live]
+                    for own, width, (n, total) in zip(codes, widths, held):
+                        key = at * width + own.take(live)
+                        n += np.bincount(key, weight, here * width)
+                        # Row by row, so that the size of the blocks does not change how sums are rounded.
+                        np.add.at(total, key, weighted)
+                found = [np.flatnonzero(n) for n, _ in held]
+                yield pd.DataFrame({
+                    "tree": tree,
+                    "node": np.concatenate([at // width + first for at, width in zip(found, widths)]),
+                    "slot": np.concatenate([at % width + start for at, width, start in zip(found, widths, starts)]),
+                    "n": np.concatenate([n[at] for at, (n, _) in zip(found, held)]),
+                    "total": np.concatenate([total[at] for at, (_, total) in zip(found, held)]),
+                })
 
     def best(part: pd.DataFrame) -> pd.DataFrame:
         """The node's mean and its best split, if any reduces the error."""
@@ -131,8 +164,8 @@ def grow(
         n[part["slot"]], total[part["slot"]] = part["n"], part["total"]
         every, whole = n[starts[-2] :].sum(), total[starts[-2] :].sum()
         allowed = np.ones(options["feature"].max() + 1, bool)
-        if trees > 1:
-            left_out = np.random.default_rng([seed, tree, node]).permutation(len(allowed))[-(-len(allowed) // 3) :]
+        if drawn[tree] is not None:
+            left_out = np.random.default_rng([seed, drawn[tree], node]).permutation(len(allowed))[-(-len(allowed) // 3) :]
             allowed[left_out] = False
         tried = options[allowed[options["feature"]]]
         until_n, until_total = np.r_[0, np.cumsum(n)], np.r_[0, np.cumsum(total)]
@@ -165,7 +198,7 @@ def grow(
             if s["column"] >= 0:
                 forest.column[at], forest.low[at], forest.high[at] = s["column"], s["low"], s["high"]
                 forest.value[s["tree"], 2 * s["node"] + 1], forest.value[s["tree"], 2 * s["node"] + 2] = s["left"], s["right"]
-    return forest
+    return [forest.part(end - size, end) for size, end in zip(sizes, accumulate(sizes))]
 
 
 def _taken(draws: np.ndarray, tree: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quaisense.operators.trees import grow
+from quaisense.operators.trees import grow, grow_all
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +27,16 @@ def test_forest_is_repeatable_and_its_trees_differ(rows):
     assert len({tuple(v) for v in first.column.tolist()}) > 1
     found = np.array([r["prediction"] for r in first.transform(rows).collect()])
     assert 0 <= found.min() and found.max() <= 110
+
+
+def test_tree_and_forest_grow_in_the_same_passes(rows):
+    """What grows together is what grows alone, with one job per level for all."""
+    tracker = rows.sparkSession.sparkContext
+    tracker.setJobGroup("grown-together", "tree and forest")
+    together = grow_all(rows, {"kind_idx": 5}, ["level"], "label", sizes=[1, 8], depth=3)
+    jobs = len(tracker.statusTracker().getJobIdsForGroup("grown-together"))
+    tracker.setJobGroup("grown-alone", "forest")
+    alone = [grow(rows, {"kind_idx": 5}, ["level"], "label", trees=n, depth=3) for n in (8, 1)][::-1]
+    assert jobs < len(tracker.statusTracker().getJobIdsForGroup("grown-alone"))
+    for one, other in zip(together, alone):
+        assert (one.column == other.column).all() and np.allclose(one.value, other.value, equal_nan=True)
